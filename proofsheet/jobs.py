@@ -9,9 +9,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from proofsheet.plans import bulk as bulk_plans
 from proofsheet.plans import crime as crime_plans
 from proofsheet.plans import quotes as quote_plans
+from proofsheet.plans import reports as report_plans
 from proofsheet.plans import sales as sales_plans
+from proofsheet.sources import archives as archive_source
 from proofsheet.sources import quotes as quote_source
 from proofsheet.sources.tables import Tables
 
@@ -226,3 +229,100 @@ def quote_series_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 def export_drawdown_lines(spark: SparkSession, data_dir: str, n: int = 25) -> DataFrame:
     """Drawdown rows keyed as ``symbol:epoch-millis`` for text export."""
     return quote_plans.drawdown_key_lines(price_drawdown(spark, data_dir, n))
+
+
+# --- bulk CSV lines and archives --------------------------------------------
+
+def csv_record_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every physical CSV line with the record it belongs to."""
+    return bulk_plans.record_ids(Tables(spark, data_dir).sales_csv_lines)
+
+
+def repair_sales_csv(spark: SparkSession, data_dir: str, joiner: str = "") -> DataFrame:
+    """One text line per 24-field CSV record."""
+    return bulk_plans.repair_records(Tables(spark, data_dir).sales_csv_lines, joiner)[0]
+
+
+def split_sales_fields(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw fields of single-line CSV records."""
+    return bulk_plans.split_fields(Tables(spark, data_dir).sales_csv_lines)
+
+
+def load_sales_csv(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Typed sales rows from the bulk CSV export files."""
+    return bulk_plans.load_sales_csv(Tables(spark, data_dir).sales_csv_lines).rows
+
+
+def category_counts_from_csv(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Records per category name in the bulk CSV export files."""
+    return bulk_plans.category_counts_from_csv(Tables(spark, data_dir).sales_csv_lines)
+
+
+def enrich_sales_from_csv(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The enrichment job run on the bulk CSV export files."""
+    t = Tables(spark, data_dir)
+    return bulk_plans.enrich_sales_from_csv(t.sales_csv_lines, t.strength_lookup)[0]
+
+
+def archive_members(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every file member of every sales archive, as data."""
+    return archive_source.expand_archives(Tables(spark, data_dir).sales_archives)
+
+
+def archive_member_lines(spark: SparkSession, data_dir: str,
+                         member: str = "export/liquor_sales.csv") -> DataFrame:
+    """Text lines of one named member of each sales archive."""
+    return archive_source.member_lines(Tables(spark, data_dir).sales_archives, member)
+
+
+def ingest_sales_archives(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Typed sales rows from the CSV members of the sales archives."""
+    return bulk_plans.ingest_sales_archives(Tables(spark, data_dir).sales_archives).rows
+
+
+# --- crime workbooks ----------------------------------------------------------
+
+def forward_fill_state(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each sheet row with the last state label above it."""
+    return report_plans.with_state(Tables(spark, data_dir).report_cells).select(
+        "file_name", "row_idx", "state")
+
+
+def filter_report_section(spark: SparkSession, data_dir: str,
+                          section: str = report_plans.DEFAULT_SECTION) -> DataFrame:
+    """Rows of one state section, without the state cell."""
+    return report_plans.filter_section(Tables(spark, data_dir).report_cells, section)
+
+
+def drop_report_headers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sheet rows without blank, continuation and header rows."""
+    return report_plans.drop_header_rows(Tables(spark, data_dir).report_cells)
+
+
+def ingest_sectioned_report(spark: SparkSession, data_dir: str,
+                            section: str = report_plans.DEFAULT_SECTION) -> DataFrame:
+    """National workbooks (2020 on) to crime rows of one state."""
+    return report_plans.sectioned_report(Tables(spark, data_dir).report_cells, section)
+
+
+def ingest_flat_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Single-state workbooks (before 2020) to crime rows."""
+    return report_plans.flat_report(Tables(spark, data_dir).report_cells)
+
+
+def ingest_crime_reports(spark: SparkSession, data_dir: str,
+                         section: str = report_plans.DEFAULT_SECTION) -> DataFrame:
+    """Every crime workbook to crime rows, layout chosen by year."""
+    return report_plans.crime_reports(Tables(spark, data_dir).report_cells, section)
+
+
+def export_crime_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Imported crime rows as the comma-separated text the comparison reads."""
+    return report_plans.crime_text_lines(ingest_crime_reports(spark, data_dir))
+
+
+def consumption_vs_reported_crime(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The crime comparison with crime rows imported from the workbooks."""
+    yearly = sales_plans.yearly_city_consumption(_enriched(spark, data_dir))
+    crime = crime_plans.crime_keyed(ingest_crime_reports(spark, data_dir))
+    return crime_plans.consumption_vs_crime(yearly, crime)
