@@ -63,3 +63,16 @@ def join_plain_fields(cols: list[Column], sep: str = ",") -> Column:
     """Fields joined without quoting; a null is an empty field, so the
     number of separators never changes."""
     return F.concat_ws(sep, *[F.coalesce(c.cast("string"), F.lit("")) for c in cols])
+
+
+def decimal_text(value: Column) -> Column:
+    """A double as plain decimal text that reads back to the same value.
+
+    Spark renders doubles with the shortest round-trip digits, switching to
+    an exponent outside [1e-3, 1e7); those are re-rendered through a wide
+    decimal with trailing zeros removed.
+    """
+    text = value.cast("string")
+    wide = value.try_cast("decimal(38,18)").cast("string")
+    trimmed = F.regexp_replace(F.regexp_replace(wide, r"0+\z", ""), r"\.\z", "")
+    return F.when(text.contains("E") & wide.isNotNull(), trimmed).otherwise(text)

@@ -9,8 +9,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from proofsheet.plans import approx as approx_plans
 from proofsheet.plans import bulk as bulk_plans
 from proofsheet.plans import crime as crime_plans
+from proofsheet.plans import exports as export_plans
+from proofsheet.plans import quality as quality_plans
 from proofsheet.plans import quotes as quote_plans
 from proofsheet.plans import reports as report_plans
 from proofsheet.plans import sales as sales_plans
@@ -326,3 +329,72 @@ def consumption_vs_reported_crime(spark: SparkSession, data_dir: str) -> DataFra
     yearly = sales_plans.yearly_city_consumption(_enriched(spark, data_dir))
     crime = crime_plans.crime_keyed(ingest_crime_reports(spark, data_dir))
     return crime_plans.consumption_vs_crime(yearly, crime)
+
+
+# --- feed quality -------------------------------------------------------------
+
+def sales_validation_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Failing feed rows per data check."""
+    t = Tables(spark, data_dir)
+    return quality_plans.validation_report(t.liquor_sales, t.strength_lookup)
+
+
+def duplicate_invoice_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Invoice lines delivered more than once, and whether copies disagree."""
+    return quality_plans.duplicate_invoices(Tables(spark, data_dir).liquor_sales)
+
+
+def late_sales_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Feed rows by days between sale day and fetch."""
+    return quality_plans.late_arrivals(Tables(spark, data_dir).liquor_sales)
+
+
+# --- exports --------------------------------------------------------------------
+
+def export_category_count_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Category counts as ``category<TAB>count`` lines."""
+    return export_plans.category_count_lines(category_counts(spark, data_dir)).select("line")
+
+
+def export_enriched_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Enriched sales as quoted comma-separated lines."""
+    return export_plans.enriched_lines(_enriched(spark, data_dir))
+
+
+# --- approximate monitoring -----------------------------------------------------
+
+def approx_distinct_stores_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated distinct stores per category and year."""
+    return approx_plans.distinct_stores_by_category(_current(spark, data_dir))
+
+
+def approx_daily_invoices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows and estimated distinct invoices per UTC fetch day."""
+    return approx_plans.daily_invoices(Tables(spark, data_dir).liquor_sales)
+
+
+def approx_city_consumption_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate quantiles of daily pure alcohol per city."""
+    return approx_plans.city_consumption_quantiles(daily_city_consumption(spark, data_dir))
+
+
+def approx_drawdown_quantiles(spark: SparkSession, data_dir: str, n: int = 25) -> DataFrame:
+    """Approximate quantiles of drawdown per symbol."""
+    return approx_plans.drawdown_quantiles(price_drawdown(spark, data_dir, n))
+
+
+# --- combined sources and range loads -------------------------------------------
+
+def union_sales_sources(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Feed, bulk CSV and archive sales in one typed table."""
+    t = Tables(spark, data_dir)
+    return sales_plans.union_sources(
+        sales_plans.current_sales(t.liquor_sales),
+        bulk_plans.load_sales_csv(t.sales_csv_lines).rows,
+        bulk_plans.ingest_sales_archives(t.sales_archives).rows)
+
+
+def ingest_sales_range(spark: SparkSession, data_dir: str, start: str = "2015-01-01",
+                       end: str = "2015-12-31") -> DataFrame:
+    """One inclusive date range of the feed, latest fetch per invoice."""
+    return sales_plans.range_load(Tables(spark, data_dir).liquor_sales, start, end)

@@ -289,3 +289,36 @@ def count_in_date_range(feed: DataFrame, start: str, end: str) -> DataFrame:
             .agg(F.count("*").alias("row_count"),
                  F.count_distinct("invoice_item_number").alias("distinct_invoices"))
             .select(lo.alias("start"), hi.alias("end"), "row_count", "distinct_invoices"))
+
+
+# --- combined sources and range loads -------------------------------------
+
+def union_sources(feed_current: DataFrame, bulk: DataFrame, archive: DataFrame) -> DataFrame:
+    """Feed (``source`` 'feed'), bulk CSV ('bulk') and archive ('archive')
+    rows in one typed table, matched by column name, duplicates kept. Feed
+    dates are parsed; ``fetched_at`` is dropped."""
+    from proofsheet.schemas import SALES_COLUMNS
+    feed = (feed_current.withColumn("date", parse_sale_date(F.col("date")))
+            .select(F.lit("feed").alias("source"), *SALES_COLUMNS))
+    parts = [feed,
+             bulk.select(F.lit("bulk").alias("source"), *SALES_COLUMNS),
+             archive.select(F.lit("archive").alias("source"), *SALES_COLUMNS)]
+    out = parts[0]
+    for part in parts[1:]:
+        out = out.unionByName(part)
+    return out
+
+
+def range_rows(feed: DataFrame, start: str, end: str) -> DataFrame:
+    """Feed rows whose parsed sale day lies in ``[start, end]``, with the
+    day as ``purchase_date``; the range filter is applied before the
+    per-invoice shuffle."""
+    lo, hi = F.to_date(F.lit(start)), F.to_date(F.lit(end))
+    return (feed.select(*FEED_COLUMNS)
+            .withColumn("purchase_date", parse_sale_date(F.col("date")))
+            .filter(F.col("purchase_date").between(lo, hi)))
+
+
+def range_load(feed: DataFrame, start: str, end: str) -> DataFrame:
+    """One range load: per invoice in the range, the latest fetched row."""
+    return latest_per_key(range_rows(feed, start, end), "invoice_item_number", "fetched_at")
