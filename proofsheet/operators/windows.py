@@ -12,7 +12,7 @@ MIN_HIGH = 4.9e-324
 
 # Lines per block when numbering CSV records: each block is one window task,
 # so a single huge export file is still spread over many tasks.
-DEFAULT_BLOCK_LINES = 1 << 20
+DEFAULT_BLOCK_LINES = 1 << 16
 
 
 def rolling_max(value: str, partition: list[str], order: list[Column], n: int) -> Column:

@@ -50,10 +50,13 @@ def csv_records(lines: DataFrame, file_cols: list[str], joiner: str = "",
     """Data records of CSV files held as lines: the header record and blank
     records dropped; ``n_fields`` counts fields under double-quote quoting."""
     records = assemble_records(number_lines(lines, file_cols, block_lines), file_cols, joiner)
+    values = F.transform(split_outside_quotes(F.col("record")), unquote_csv_field)
+    # The split is produced by a one-element generator: filters on the typed
+    # fields above it cannot be pushed below it, so Catalyst never inlines
+    # (and repeats) the split inside those filters.
     return (records.filter((F.col("record_no") > 0) & (F.col("record") != ""))
-            .withColumn("_fields", split_outside_quotes(F.col("record")))
-            .withColumn("n_fields", F.size("_fields"))
-            .withColumn("_values", F.transform("_fields", unquote_csv_field)))
+            .select("*", F.explode(F.array(values)).alias("_values"))
+            .withColumn("n_fields", F.size("_values")))
 
 
 def raw_field(i: int) -> Column:
