@@ -79,6 +79,8 @@ def crime_reports(cells: DataFrame, section: str = DEFAULT_SECTION) -> DataFrame
     return flat_report(cells).unionByName(sectioned_report(cells, section))
 
 
-def crime_text_lines(crime: DataFrame) -> DataFrame:
-    """Crime rows as unquoted comma-separated text: 13 fields, null empty."""
-    return crime.select(join_plain_fields([F.col(c) for c in CRIME_COLUMNS]).alias("line"))
+def crime_text_lines(crime: DataFrame, keep_year: bool = False) -> DataFrame:
+    """Crime rows as unquoted comma-separated text: 13 fields, null empty.
+    ``keep_year`` keeps the year column for writing one folder per year."""
+    line = join_plain_fields([F.col(c) for c in CRIME_COLUMNS]).alias("line")
+    return crime.select(line, "year") if keep_year else crime.select(line)

@@ -35,8 +35,10 @@ RANGE_DIGITS = 5
 
 
 def invoice_range(invoice: Column, digits: int = RANGE_DIGITS) -> Column:
-    """The invoice id without its last ``digits`` characters."""
-    return F.left(invoice, F.greatest(F.length(invoice) - F.lit(digits), F.lit(0)))
+    """The invoice id without its last ``digits`` characters, prefixed so the
+    partition value is never empty (Spark stores an empty one as null)."""
+    head = F.left(invoice, F.greatest(F.length(invoice) - F.lit(digits), F.lit(0)))
+    return F.concat(F.lit("r"), head)
 
 
 def feed_stream(spark: SparkSession, source: str, schema: T.StructType,
