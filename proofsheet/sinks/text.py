@@ -62,3 +62,18 @@ def land_partitions(df: DataFrame, table_path: str, partition_cols: list[str]) -
        .option("partitionOverwriteMode", "dynamic")
        .partitionBy(*partition_cols)
        .parquet(table_path))
+
+
+def write_delimited(df: DataFrame, path: str, sep: str = ",") -> None:
+    """Write rows as unquoted delimited text with no header; null is an
+    empty field and blanks are kept as they are."""
+    plain_lines(df, df.columns, sep).write.mode("errorifexists").text(path)
+
+
+def write_key_value(df: DataFrame, path: str, key: str, value: str,
+                    sorted_by_key: bool = True) -> None:
+    """Write ``key<TAB>value`` lines, in byte order of the key by default."""
+    lines = key_value_lines(df, key, value)
+    if sorted_by_key:
+        lines = lines.orderBy("_key")
+    lines.select("line").write.mode("errorifexists").text(path)
