@@ -53,22 +53,30 @@ def duplicate_invoices(feed: DataFrame) -> DataFrame:
     times, first and last fetch, and whether any two copies differ in a
     column other than ``fetched_at`` (nulls equal to each other).
 
-    Versions are first grouped per (invoice, fetch time, content), which the
-    map-side combine shrinks to the distinct deliveries; the per-invoice
-    step then counts distinct fetch times and distinct contents, so no
-    group of copies is ever collected into one place.
+    The feed is hash-partitioned once by invoice; the three grouping levels
+    below ((invoice, fetch, content), (invoice, fetch), invoice) all reuse
+    that partitioning, so the plan has a single exchange and no group of
+    copies is ever collected. Contents are compared null-safely.
     """
     others = [c for c in FEED_COLUMNS if c != "fetched_at"]
     content = F.struct(*[F.col(c) for c in others]).alias("_content")
-    versions = (feed.groupBy("invoice_item_number", "fetched_at", content)
+    by_invoice = feed.repartition("invoice_item_number")
+    versions = (by_invoice.groupBy("invoice_item_number", "fetched_at", content)
                 .agg(F.count("*").alias("_n")))
-    return (versions.groupBy("invoice_item_number")
+    fetches = (versions.groupBy("invoice_item_number", "fetched_at")
+               .agg(F.sum("_n").alias("_n"), F.count("*").alias("_contents"),
+                    F.min("_content").alias("_lo"), F.max("_content").alias("_hi")))
+    return (fetches.groupBy("invoice_item_number")
             .agg(F.sum("_n").cast("long").alias("copies"),
-                 F.count_distinct("fetched_at").alias("fetches"),
+                 F.count("*").alias("fetches"),
                  F.min("fetched_at").alias("first_fetched"),
                  F.max("fetched_at").alias("last_fetched"),
-                 (F.count_distinct("_content") > 1).alias("changed"))
-            .filter(F.col("copies") >= 2))
+                 F.max("_contents").alias("_most"),
+                 F.min("_lo").alias("_lo"), F.max("_hi").alias("_hi"))
+            .filter(F.col("copies") >= 2)
+            .select("invoice_item_number", "copies", "fetches", "first_fetched", "last_fetched",
+                    ((F.col("_most") > 1) | ~F.col("_lo").eqNullSafe(F.col("_hi")))
+                    .alias("changed")))
 
 
 LAG_BUCKETS = [("0-10", 10), ("11-30", 30), ("31-90", 90), ("91-365", 365)]

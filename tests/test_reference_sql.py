@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+
 import duckdb
 import pytest
 
@@ -11,19 +13,22 @@ from proofsheet.sources.tables import INPUT_TABLES
 from tests.compare import assert_same_rows
 
 
-@pytest.fixture(scope="module")
-def duck(sf001):
+def _duck(folder: str):
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
     for name in INPUT_TABLES:
-        con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{sf001}/{name}.parquet')")
-    yield con
-    con.close()
+        con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{folder}/{name}.parquet')")
+    return con
 
 
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name", reference_sql.available())
-def test_job_matches_reference_sql(spark, sf001, duck, name):
-    result = getattr(jobs, name)(spark, sf001)
-    expected = duck.execute(reference_sql.statement(name)).fetchall()
-    actual = [tuple(r) for r in result.collect()]
-    assert_same_rows(actual, expected, name)
+def test_job_matches_reference_sql(spark, data_root, folder, name):
+    path = os.path.join(data_root, folder)
+    con = _duck(path)
+    try:
+        expected = con.execute(reference_sql.statement(name)).fetchall()
+    finally:
+        con.close()
+    actual = [tuple(r) for r in getattr(jobs, name)(spark, path).collect()]
+    assert_same_rows(actual, expected, f"{name} on {folder}")
