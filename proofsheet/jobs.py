@@ -398,3 +398,15 @@ def ingest_sales_range(spark: SparkSession, data_dir: str, start: str = "2015-01
                        end: str = "2015-12-31") -> DataFrame:
     """One inclusive date range of the feed, latest fetch per invoice."""
     return sales_plans.range_load(Tables(spark, data_dir).liquor_sales, start, end)
+
+
+# --- further analyses -------------------------------------------------------------
+
+def store_share_of_city(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each store's share of its city's yearly pure alcohol."""
+    return sales_plans.store_share_of_city(_enriched(spark, data_dir, keep=("store_number",)))
+
+
+def crime_rate_trends(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Year-over-year change of violent and property crime rates per city."""
+    return crime_plans.rate_trends(_crime(spark, data_dir))

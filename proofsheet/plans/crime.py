@@ -3,11 +3,11 @@ of yearly pure alcohol per resident with crime rates per city."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from proofsheet.functions import parse_sale_date, truncate_whole
-from proofsheet.schemas import CRIME_COLUMNS, OFFENCES, RATE_COLUMNS
+from proofsheet.schemas import CRIME_COLUMNS, OFFENCES
 
 
 def parse_crime_lines(lines: DataFrame, keep_line_id: bool = True) -> DataFrame:
@@ -103,5 +103,23 @@ def city_coverage(current: DataFrame, crime: DataFrame) -> DataFrame:
                     F.coalesce("sales_rows", F.lit(0).cast("long")).alias("sales_rows")))
 
 
-__all__ = ["parse_crime_lines", "rates", "crime_rates", "crime_keyed", "consumption_vs_crime",
-           "sales_per_capita", "city_coverage", "RATE_COLUMNS"]
+def rate_trends(crime: DataFrame) -> DataFrame:
+    """Year-over-year change of violent and property crime rates per city.
+
+    Per (city upper-cased, year): the mean rate per 100 residents over that
+    year's lines with a positive population, then the change from the city's
+    previous year with figures. The window is per city, a group bounded by
+    the number of report years.
+    """
+    pop = F.col("population").cast("double") / F.lit(100.0)
+    per_year = (crime.filter(F.col("year").isNotNull() & F.col("city").isNotNull()
+                             & (F.col("population") > 0))
+                .groupBy(F.upper("city").alias("city"), "year")
+                .agg(F.count("*").alias("lines"),
+                     F.avg(F.col("violent_crime_total") / pop).alias("violent_rate"),
+                     F.avg(F.col("property_crime_total") / pop).alias("property_rate")))
+    w = Window.partitionBy("city").orderBy("year")
+    return (per_year.withColumn("prev_year", F.lag("year").over(w))
+            .withColumn("violent_change", F.col("violent_rate") - F.lag("violent_rate").over(w))
+            .withColumn("property_change",
+                        F.col("property_rate") - F.lag("property_rate").over(w)))

@@ -10,14 +10,14 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from proofsheet.functions import normalize_key, parse_sale_date, strip_quotes
 from proofsheet.operators import (
     broadcast_if_small, last_line_wins, latest_per_key, top_k_per_group,
 )
-from proofsheet.schemas import FEED_COLUMNS, MONEY_TOTAL
+from proofsheet.schemas import FEED_COLUMNS, MONEY_TOTAL, SALES_COLUMNS
 
 
 # --- current table ---------------------------------------------------------
@@ -297,7 +297,6 @@ def union_sources(feed_current: DataFrame, bulk: DataFrame, archive: DataFrame)
     """Feed (``source`` 'feed'), bulk CSV ('bulk') and archive ('archive')
     rows in one typed table, matched by column name, duplicates kept. Feed
     dates are parsed; ``fetched_at`` is dropped."""
-    from proofsheet.schemas import SALES_COLUMNS
     feed = (feed_current.withColumn("date", parse_sale_date(F.col("date")))
             .select(F.lit("feed").alias("source"), *SALES_COLUMNS))
     parts = [feed,
@@ -322,3 +321,19 @@ def range_rows(feed: DataFrame, start: str, end: str) -> DataFrame:
 def range_load(feed: DataFrame, start: str, end: str) -> DataFrame:
     """One range load: per invoice in the range, the latest fetched row."""
     return latest_per_key(range_rows(feed, start, end), "invoice_item_number", "fetched_at")
+
+
+def store_share_of_city(enriched: DataFrame) -> DataFrame:
+    """Each store's pure alcohol per (year, city) and its share of the city's
+    total, showing how far single large stores drive a city's consumption.
+
+    Stores are summed first (a combinable aggregate, so a dominant store is
+    pre-aggregated map-side); the city total is a window over the stores of
+    one city-year, a group bounded by the number of stores in a city.
+    """
+    per_store = (enriched.filter(F.col("city").isNotNull())
+                 .groupBy(F.year("purchase_date").alias("year"), "city", "store_number")
+                 .agg(F.sum("pure_alcohol_volume").alias("pure_alcohol")))
+    city_total = F.sum("pure_alcohol").over(Window.partitionBy("year", "city"))
+    return (per_store.withColumn("city_pure_alcohol", city_total)
+            .withColumn("share", F.try_divide(F.col("pure_alcohol"), F.col("city_pure_alcohol"))))
