@@ -17,10 +17,10 @@ CHECKS = ["date_unparsable", "category_missing", "category_unknown", "amount_mis
 def validation_report(feed: DataFrame, lookup: DataFrame) -> DataFrame:
     """Failing feed rows (repeats included) per check, every check listed.
 
-    Row-level checks are one pass of conditional counts; ``repeated_invoice``
-    (rows beyond the first per invoice) comes from a per-invoice count that
-    is combined map-side. The lookup keys are joined as a size-checked
-    broadcast, so the feed is never shuffled for it.
+    All checks are one aggregate of conditional counts; ``repeated_invoice``
+    (rows beyond the first per invoice) is rows minus distinct invoices,
+    planned as a two-level aggregate combined map-side. The lookup keys are
+    joined as a size-checked broadcast, so the feed is never shuffled for it.
     """
     keys = (lookup.select(F.col("category_name").alias("_key")).distinct()
             .withColumn("_known", F.lit(True)))
@@ -39,13 +39,10 @@ def validation_report(feed: DataFrame, lookup: DataFrame) -> DataFrame:
         .alias("category_unknown"),
         failing(F.col("sale_dollars").isNull()).alias("amount_missing"),
         failing(F.col("volume_sold_liters").isNull()).alias("volume_missing"),
-        failing(F.col("bottles_sold") < 0).alias("bottles_negative"))
-    repeats = (feed.groupBy("invoice_item_number").count()
-               .agg(F.coalesce(F.sum(F.col("count") - 1), F.lit(0)).cast("long")
-                    .alias("repeated_invoice")))
-    wide = counts.crossJoin(repeats)
+        failing(F.col("bottles_sold") < 0).alias("bottles_negative"),
+        (F.count("*") - F.count_distinct("invoice_item_number")).alias("repeated_invoice"))
     stack = ", ".join(f"'{c}', {c}" for c in CHECKS)
-    return wide.selectExpr(f"stack({len(CHECKS)}, {stack}) AS (check, failing_rows)")
+    return counts.selectExpr(f"stack({len(CHECKS)}, {stack}) AS (check, failing_rows)")
 
 
 def duplicate_invoices(feed: DataFrame) -> DataFrame:
@@ -53,16 +50,18 @@ def duplicate_invoices(feed: DataFrame) -> DataFrame:
     times, first and last fetch, and whether any two copies differ in a
     column other than ``fetched_at`` (nulls equal to each other).
 
-    The feed is hash-partitioned once by invoice; the three grouping levels
-    below ((invoice, fetch, content), (invoice, fetch), invoice) all reuse
-    that partitioning, so the plan has a single exchange and no group of
-    copies is ever collected. Contents are compared null-safely.
+    Copies are first combined per (invoice, fetch, content) with map-side
+    partial aggregation, so even an invoice delivered a huge number of times
+    leaves each task as a handful of rows; those few rows are then
+    partitioned once by invoice, and both remaining grouping levels reuse
+    that partitioning. Contents are compared null-safely; no group of copies
+    is ever collected.
     """
     others = [c for c in FEED_COLUMNS if c != "fetched_at"]
     content = F.struct(*[F.col(c) for c in others]).alias("_content")
-    by_invoice = feed.repartition("invoice_item_number")
-    versions = (by_invoice.groupBy("invoice_item_number", "fetched_at", content)
-                .agg(F.count("*").alias("_n")))
+    versions = (feed.groupBy("invoice_item_number", "fetched_at", content)
+                .agg(F.count("*").alias("_n"))
+                .repartition("invoice_item_number"))
     fetches = (versions.groupBy("invoice_item_number", "fetched_at")
                .agg(F.sum("_n").alias("_n"), F.count("*").alias("_contents"),
                     F.min("_content").alias("_lo"), F.max("_content").alias("_hi")))
