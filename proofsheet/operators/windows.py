@@ -87,3 +87,80 @@ def running_record_ids(lines: DataFrame, file_cols: list[str], line_no: str = "l
             .withColumn("record_no", F.col("_offset")
                         + F.when(even, F.col("_c0")).otherwise(F.col("_c1")) - 1)
             .drop("_block", "_pre", "_s0", "_s1", "_c0", "_c1", "_entry", "_offset"))
+
+
+# Rows one window task may take for a single key; longer series are cut
+# into buckets of this many rows.
+SERIES_ROWS_PER_TASK = 2_000_000
+
+
+def _largest_group(df: DataFrame, key: str) -> int:
+    """Rows of the largest ``key`` group (a key-only, map-side combined count)."""
+    top = df.groupBy(key).count().agg(F.max("count")).first()[0]
+    return int(top or 0)
+
+
+def positions_in_order(df: DataFrame, key: str, order: list[str]) -> DataFrame:
+    """Add ``_pos``: 1-based position of each row within its ``key`` in
+    ``order`` (which must be total), without ever putting one key in one task.
+
+    Rows are range-partitioned on (key, order) - Spark samples the bounds, so
+    a dominant key spreads over many partitions - and sorted inside each
+    partition. Within a partition a key's rows are contiguous, so their
+    monotonically increasing ids are consecutive; a small per-(partition,
+    key) table gives each chunk's first id and, by a running sum over the
+    chunks of a key, its offset. The numbered rows are checkpointed to the
+    shared checkpoint folder first, so the chunk table and the rows it is
+    joined back to come from one materialised copy.
+    """
+    from proofsheet.operators.joins import broadcast_if_small
+    from proofsheet.session import ensure_checkpoint_dir
+    ensure_checkpoint_dir(df.sparkSession)
+    ranged = (df.repartitionByRange(key, *order)
+              .sortWithinPartitions(key, *order)
+              .withColumn("_part", F.spark_partition_id())
+              .withColumn("_id", F.monotonically_increasing_id())
+              .checkpoint(eager=True))
+    prior = Window.partitionBy(key).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    chunks = (ranged.groupBy("_part", key)
+              .agg(F.min("_id").alias("_first"), F.count("*").alias("_rows"))
+              .withColumn("_offset", F.coalesce(F.sum("_rows").over(prior), F.lit(0)))
+              .drop("_rows"))
+    return (ranged.join(broadcast_if_small(chunks), ["_part", key])
+            .withColumn("_pos", F.col("_offset") + F.col("_id") - F.col("_first") + 1)
+            .drop("_part", "_id", "_first", "_offset"))
+
+
+def rolling_max_by_rows(df: DataFrame, key: str, order: list[str], value: str, n: int,
+                        rows_per_task: int = SERIES_ROWS_PER_TASK) -> DataFrame:
+    """Add ``position`` (from 1 per key in ``order``) and ``rolling_high``
+    (largest ``value`` over the row and up to ``n - 1`` rows before it).
+
+    ``order`` must be a total order. A key-only count first finds the
+    longest series. When every series fits one task, this is one window over
+    a hash exchange on the key. Otherwise rows get their global positions
+    (:func:`positions_in_order`) and are cut into buckets of
+    ``rows_per_task`` rows; the last ``n - 1`` rows of each bucket are also
+    copied into the next bucket, so a window per (key, bucket) sees every
+    row's full frame, and the copies are dropped afterwards.
+    """
+    if n < 1:
+        raise ValueError("n must be at least 1")
+    if rows_per_task < n:
+        raise ValueError("rows_per_task must be at least n")
+    if _largest_group(df, key) <= rows_per_task:
+        w = Window.partitionBy(key).orderBy(*order)
+        return (df.withColumn("position", F.row_number().over(w).cast("long"))
+                .withColumn("rolling_high",
+                            F.max(value).over(w.rowsBetween(-(n - 1), 0))))
+    placed = positions_in_order(df, key, order).withColumn(
+        "_bucket", F.floor((F.col("_pos") - 1) / F.lit(rows_per_task)).cast("long"))
+    tail = (F.col("_pos") - 1) % F.lit(rows_per_task) >= F.lit(rows_per_task - (n - 1))
+    halo = (placed.filter(tail if n > 1 else F.lit(False))
+            .withColumn("_bucket", F.col("_bucket") + 1).withColumn("_halo", F.lit(True)))
+    rows = placed.withColumn("_halo", F.lit(False)).unionByName(halo)
+    w = Window.partitionBy(key, "_bucket").orderBy("_pos").rowsBetween(-(n - 1), 0)
+    return (rows.withColumn("rolling_high", F.max(value).over(w))
+            .filter(~F.col("_halo"))
+            .withColumnRenamed("_pos", "position")
+            .drop("_bucket", "_halo"))
