@@ -9,7 +9,8 @@ result as a single clean run:
    the batch and write them to a staging folder (skipped when a complete
    staging copy from an interrupted attempt exists).
 3. Replace the touched partitions of each table from its staging copy
-   (dynamic partition overwrite), write the marker, drop the staging copy.
+   (dynamic partition overwrite), write the marker, and drop the staging
+   copies this attempt wrote.
 
 All paths live on the shared storage named by the session, so any executor
 or a restarted driver sees the same state.
@@ -77,12 +78,15 @@ class PartitionedTable:
     def staging_path(self, batch_id: int) -> str:
         return f"{self.path}/_staging/batch={batch_id}"
 
-    def stage(self, rows: DataFrame, batch_id: int) -> None:
+    def stage(self, rows: DataFrame, batch_id: int) -> bool:
+        """Write the batch's new partitions to staging; False when a complete
+        staging copy from an interrupted attempt is reused instead."""
         path = self.staging_path(batch_id)
         if _Fs(self.spark).exists(f"{path}/_SUCCESS"):
-            return
+            return False
         (rows.select(*[f.name for f in self.schema.fields])
              .write.mode("overwrite").partitionBy(self.partition_col).parquet(path))
+        return True
 
     def commit(self, batch_id: int) -> None:
         path = self.staging_path(batch_id)
@@ -104,12 +108,13 @@ def apply_batch(spark: SparkSession, marker_root: str, batch_id: int,
     if fs.exists(marker):
         return False
     updates = plan()
-    for table, rows in updates:
-        table.stage(rows, batch_id)
+    written = [table for table, rows in updates if table.stage(rows, batch_id)]
     for table, _ in updates:
         table.commit(batch_id)
     fs.touch(marker)
-    for table, _ in updates:
+    # Only staging written by this call is removed; a copy left by an
+    # interrupted attempt was made by another run and stays in place.
+    for table in written:
         table.drop_staging(batch_id)
     return True
 
