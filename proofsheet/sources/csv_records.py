@@ -4,7 +4,7 @@ Export files quote fields holding commas, quotes or line breaks, so one
 record may span several physical lines. Lines are numbered into records by
 a distributed running count of quote characters
 (:func:`proofsheet.operators.running_record_ids`), grouped into record text,
-split at commas outside quotes and converted with explicit per-column rules.
+parsed with Spark's CSV parser and converted with explicit per-column rules.
 Nothing here reads a whole file in one task.
 """
 
@@ -18,51 +18,79 @@ from pyspark.sql import types as T
 
 from proofsheet.functions import (
     parse_decimal_text, parse_double_text, parse_integer_text, parse_us_date, quote_count,
-    split_outside_quotes, strip_cr, unquote_csv_field,
+    strip_cr,
 )
 from proofsheet.operators.windows import DEFAULT_BLOCK_LINES, running_record_ids
 from proofsheet.schemas import N_SALES_FIELDS, SALES_FIELDS
 
 
 def number_lines(lines: DataFrame, file_cols: list[str],
-                 block_lines: int = DEFAULT_BLOCK_LINES) -> DataFrame:
+                 block_lines: int = DEFAULT_BLOCK_LINES, keep_quotes: bool = False) -> DataFrame:
     """Physical lines with a trailing carriage return dropped, plus
     ``starts_record`` and ``record_no`` (0 for the header record)."""
     cleaned = (lines.withColumn("line", strip_cr(F.col("line")))
                .withColumn("quotes", quote_count(F.col("line"))))
-    return running_record_ids(cleaned, file_cols, "line_no", "quotes", block_lines).drop("quotes")
+    numbered = running_record_ids(cleaned, file_cols, "line_no", "quotes", block_lines)
+    return numbered if keep_quotes else numbered.drop("quotes")
 
 
 def assemble_records(numbered: DataFrame, file_cols: list[str], joiner: str = "") -> DataFrame:
     """One row per record: ``first_line_no`` and its lines joined with
-    ``joiner`` in line order. A record holds the few lines of one sales
-    line, so each group stays small."""
+    ``joiner`` in line order.
+
+    A line that starts a record and holds an even number of quotes is a
+    whole record by itself (the next line starts the next one), so it is
+    passed through as is; only the lines of multi-line records are grouped,
+    and each such group is the few lines of one sales line. ``numbered``
+    must carry the ``quotes`` count (``number_lines(keep_quotes=True)``).
+    """
+    whole = F.col("starts_record") & (F.col("quotes") % 2 == 0)
+    single = numbered.filter(whole).select(
+        *file_cols, "record_no", F.col("line_no").alias("first_line_no"),
+        F.col("line").alias("record"))
     lines = F.array_sort(F.collect_list(F.struct("line_no", "line")))
-    return (numbered.groupBy(*file_cols, "record_no")
-            .agg(F.min("line_no").alias("first_line_no"), lines.alias("_lines"))
-            .select(*file_cols, "record_no", "first_line_no",
-                    F.array_join(F.transform("_lines", lambda x: x["line"]), joiner)
-                    .alias("record")))
+    multi = (numbered.filter(~whole).groupBy(*file_cols, "record_no")
+             .agg(F.min("line_no").alias("first_line_no"), lines.alias("_lines"))
+             .select(*file_cols, "record_no", "first_line_no",
+                     F.array_join(F.transform("_lines", lambda x: x["line"]), joiner)
+                     .alias("record")))
+    return single.unionByName(multi)
+
+
+_CSV_OPTIONS = {"escape": '"', "mode": "PERMISSIVE", "ignoreLeadingWhiteSpace": "false",
+                "ignoreTrailingWhiteSpace": "false"}
+
+
+def field_count(record: Column) -> Column:
+    """Fields of a CSV record under double-quote quoting: commas left after
+    removing every quoted section, plus one (linear in the record length)."""
+    bare = F.regexp_replace(record, r'"[^"]*"', "")
+    return F.length(bare) - F.length(F.replace(bare, F.lit(","), F.lit(""))) + 1
 
 
 def csv_records(lines: DataFrame, file_cols: list[str], joiner: str = "",
-                block_lines: int = DEFAULT_BLOCK_LINES) -> DataFrame:
+                block_lines: int = DEFAULT_BLOCK_LINES,
+                n_columns: int = N_SALES_FIELDS) -> DataFrame:
     """Data records of CSV files held as lines: the header record and blank
-    records dropped; ``n_fields`` counts fields under double-quote quoting."""
-    records = assemble_records(number_lines(lines, file_cols, block_lines), file_cols, joiner)
-    values = F.transform(split_outside_quotes(F.col("record")), unquote_csv_field)
-    # The split is produced by a one-element generator: filters on the typed
-    # fields above it cannot be pushed below it, so Catalyst never inlines
-    # (and repeats) the split inside those filters.
+    records dropped; ``n_fields`` counts fields under double-quote quoting
+    and ``_values`` holds the first ``n_columns`` parsed fields as text
+    (quotes removed, doubled quotes single, empty fields null)."""
+    numbered = number_lines(lines, file_cols, block_lines, keep_quotes=True)
+    records = assemble_records(numbered, file_cols, joiner)
+    ddl = ", ".join(f"_f{i} string" for i in range(n_columns))
+    values = F.from_csv(F.col("record"), ddl, _CSV_OPTIONS)
+    # The parsed struct comes out of a one-element generator: filters on the
+    # typed fields above it cannot be pushed below it, so Catalyst never
+    # copies the parse into those filters.
     return (records.filter((F.col("record_no") > 0) & (F.col("record") != ""))
-            .select("*", F.explode(F.array(values)).alias("_values"))
-            .withColumn("n_fields", F.size("_values")))
+            .withColumn("n_fields", field_count(F.col("record")))
+            .select("*", F.explode(F.array(values)).alias("_values")))
 
 
 def raw_field(i: int) -> Column:
-    """Field ``i`` (0-based) as CSV text: quotes removed, doubled quotes
-    single, empty null (``_values`` unquotes every field in one pass)."""
-    return F.get(F.col("_values"), i)
+    """Field ``i`` (0-based) of a record as text, empty as null."""
+    v = F.col("_values")[f"_f{i}"]
+    return F.when(v != "", v)
 
 
 def _convert(raw: Column, dtype: T.DataType) -> Column:
@@ -96,21 +124,23 @@ def type_sales_records(records: DataFrame, keep: list[str]) -> TypedRecords:
     an empty field is null. Records of another width, or with a non-empty
     field that does not convert, are quarantined with the first reason.
     """
-    raw_cols = [raw_field(i).alias(f"_raw_{name}") for i, (name, _) in enumerate(SALES_FIELDS)]
-    staged = records.select(*keep, "first_line_no", "n_fields", *raw_cols)
-    raws = {name: F.col(f"_raw_{name}") for name, _ in SALES_FIELDS}
-    staged = staged.select(*keep, "first_line_no", "n_fields", *raws.values(),
-                           *[_convert(raws[name], dtype).alias(name)
-                             for name, dtype in SALES_FIELDS])
+    raws = {name: raw_field(i) for i, (name, _) in enumerate(SALES_FIELDS)}
+    typed = F.struct(*[_convert(raws[name], dtype).alias(name) for name, dtype in SALES_FIELDS],
+                     *[raws[name].isNotNull().alias(f"_has_{name}") for name, _ in SALES_FIELDS])
+    # Converted once, behind a generator, so the quarantine filter and the
+    # output read the same values instead of converting twice.
+    staged = records.select(*keep, "first_line_no", "n_fields",
+                            F.explode(F.array(typed)).alias("_t"))
+    t = F.col("_t")
     width_bad = F.col("n_fields") != N_SALES_FIELDS
-    field_reason = F.coalesce(*[F.when(raws[n].isNotNull() & F.col(n).isNull(), F.lit(f"bad_{n}"))
+    field_reason = F.coalesce(*[F.when(t[f"_has_{n}"] & t[n].isNull(), F.lit(f"bad_{n}"))
                                 for n, dtype in SALES_FIELDS
                                 if not isinstance(dtype, T.StringType)])
     reason = F.when(width_bad, F.concat(F.lit("wrong_width:"), F.col("n_fields").cast("string"))
                     ).otherwise(field_reason)
     staged = staged.withColumn("reason", reason)
     rows = (staged.filter(F.col("reason").isNull())
-            .select(*keep, *[F.col(name) for name, _ in SALES_FIELDS]))
+            .select(*keep, *[t[name].alias(name) for name, _ in SALES_FIELDS]))
     quarantine = (staged.filter(F.col("reason").isNotNull())
                   .select(*keep, "first_line_no", "reason"))
     return TypedRecords(rows, quarantine)

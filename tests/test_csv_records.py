@@ -44,7 +44,7 @@ def brute_record_ids(lines: list[str]) -> list[int]:
 def test_repair_joins_broken_location_lines(spark):
     files = {"f.csv": ["id,location,qty", '1,"1 MAIN ST', "AMES, IA", '(42.0, -93.6)",5',
                        '2,"say ""hi""",6']}
-    numbered = number_lines(lines_frame(spark, files), ["file_name"])
+    numbered = number_lines(lines_frame(spark, files), ["file_name"], keep_quotes=True)
     got = assemble_records(numbered, ["file_name"], "").filter("record_no > 0").select(
         "first_line_no", "record").collect()
     assert_same_rows(got, [(2, '1,"1 MAIN STAMES, IA(42.0, -93.6)",5'), (5, '2,"say ""hi""",6')])
@@ -99,3 +99,24 @@ def test_record_ids_do_not_depend_on_split_with_random_files(spark):
     for name, lines in files.items():
         ids = [r.record_no for r in frame.filter(f"file_name = '{name}'").orderBy("line_no").collect()]
         assert ids == brute_record_ids(lines)
+
+
+def test_parser_agrees_with_quote_aware_split(spark, data_root):
+    """Spark's CSV parse and the comma-outside-quotes split give the same
+    width and fields on every record of the given export files."""
+    import os
+
+    from proofsheet.functions import split_outside_quotes, unquote_csv_field
+    from proofsheet.sources.csv_records import csv_records, raw_field
+    from proofsheet.sources.tables import Tables
+    for folder in ["sf0.01", "odd"]:
+        recs = csv_records(Tables(spark, os.path.join(data_root, folder)).sales_csv_lines,
+                           ["file_name"], "\n")
+        split = F.transform(split_outside_quotes(F.col("record")), unquote_csv_field)
+        checked = recs.select(
+            "n_fields", F.size(split).alias("split_n"),
+            F.array(*[raw_field(i) for i in range(24)]).alias("parsed"),
+            F.slice(split, 1, 24).alias("split"))
+        bad = checked.filter((F.col("n_fields") != F.col("split_n"))
+                             | ((F.col("n_fields") == 24) & (F.col("parsed") != F.col("split"))))
+        assert bad.count() == 0, bad.limit(3).collect()
