@@ -230,8 +230,9 @@ def quote_series_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def export_drawdown_lines(spark: SparkSession, data_dir: str, n: int = 25) -> DataFrame:
-    """Drawdown rows keyed as ``symbol:epoch-millis`` for text export."""
-    return quote_plans.drawdown_key_lines(price_drawdown(spark, data_dir, n))
+    """Drawdown rows keyed as ``symbol:epoch-millis``, sorted by that key
+    in byte order as they are written."""
+    return quote_plans.drawdown_key_lines(price_drawdown(spark, data_dir, n)).orderBy("key_text")
 
 
 # --- bulk CSV lines and archives --------------------------------------------
@@ -352,8 +353,10 @@ def late_sales_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
 # --- exports --------------------------------------------------------------------
 
 def export_category_count_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Category counts as ``category<TAB>count`` lines."""
-    return export_plans.category_count_lines(category_counts(spark, data_dir)).select("line")
+    """Category counts as ``category<TAB>count`` lines, in byte order of the
+    category (a range-partitioned sort, not a single task)."""
+    lines = export_plans.category_count_lines(category_counts(spark, data_dir))
+    return lines.orderBy("_key").select("line")
 
 
 def export_enriched_lines(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -39,13 +39,13 @@ def feed(spark: SparkSession, rows) -> DataFrame:
 
 def fixture_sales(spark: SparkSession) -> DataFrame:
     return feed(spark, [
-        sale("I1", "2020-01-06T00:00:00.000", 1, "SHOP ONE, NORTH", "AMES", "VODKA", "90.00", 9.0),
-        sale("I2", "2020-01-06T00:00:00.000", 2, 'THE "TWO" SHOP', "AMES", "WHISKY", "30.00", 1.5),
-        sale("I3", "2020-01-06T00:00:00.000", 2, "SHOP TWO", "AMES", "Vodka", "10.00", 1.0),
-        sale("I4", "2020-01-06T00:00:00.000", 2, "SHOP TWO", "AMES", None, "10.00", 1.0),
-        sale("I5", "2020-01-07T00:00:00.000", 3, "SHOP THREE", "Ames", '"VODKA"', "40.00", 2.0),
-        sale("I6", "2020-01-07T00:00:00.000", 3, "SHOP THREE", "AMES", "VODKA", "20.00", 1.0),
-        sale("I7", "2021-03-01T00:00:00.000", 4, "SHOP FOUR", "DES MOINES", "LIQUEUR", "0.00", 4.0),
+        sale("I1", "2020-01-06T00:00:00.000", 1, "SHOP ONE, NORTH", "ALDER", "VODKA", "90.00", 9.0),
+        sale("I2", "2020-01-06T00:00:00.000", 2, 'THE "TWO" SHOP', "ALDER", "WHISKY", "30.00", 1.5),
+        sale("I3", "2020-01-06T00:00:00.000", 2, "SHOP TWO", "ALDER", "Vodka", "10.00", 1.0),
+        sale("I4", "2020-01-06T00:00:00.000", 2, "SHOP TWO", "ALDER", None, "10.00", 1.0),
+        sale("I5", "2020-01-07T00:00:00.000", 3, "SHOP THREE", "Alder", '"VODKA"', "40.00", 2.0),
+        sale("I6", "2020-01-07T00:00:00.000", 3, "SHOP THREE", "ALDER", "VODKA", "20.00", 1.0),
+        sale("I7", "2021-03-01T00:00:00.000", 4, "SHOP FOUR", "PINE HOLLOW", "LIQUEUR", "0.00", 4.0),
     ])
 
 
@@ -57,9 +57,9 @@ def fixture_strength(spark: SparkSession) -> DataFrame:
 
 def fixture_crime_lines(spark: SparkSession) -> DataFrame:
     return spark.createDataFrame([
-        (1, "c.csv", "2020,Ames,1000.0,10.0,0.0,2.0,3.0,5.0,50.0,10.0,35.0,5.0,"),
-        (2, "c.csv", "2020,Boone,500.0,1.0,0.0,0.0,0.0,1.0,4.0,1.0,2.0,1.0,0.0"),
-        (3, "c.csv", "2021,Des Moines,0.0,1.0,0.0,0.0,0.0,1.0,4.0,1.0,2.0,1.0,0.0"),
+        (1, "c.csv", "2020,Alder,1000.0,10.0,0.0,2.0,3.0,5.0,50.0,10.0,35.0,5.0,"),
+        (2, "c.csv", "2020,Birch,500.0,1.0,0.0,0.0,0.0,1.0,4.0,1.0,2.0,1.0,0.0"),
+        (3, "c.csv", "2021,Pine Hollow,0.0,1.0,0.0,0.0,0.0,1.0,4.0,1.0,2.0,1.0,0.0"),
     ], "line_id bigint, source_file string, line string")
 
 

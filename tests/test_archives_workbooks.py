@@ -64,7 +64,7 @@ def _xlsx(rows_xml: str) -> bytes:
         zf.writestr("xl/_rels/workbook.xml.rels",
                     '<Relationships xmlns="http://schemas.openxmlformats.org/package/2006/relationships">'
                     '<Relationship Id="rId1" Target="worksheets/sheet1.xml" Type="w"/></Relationships>')
-        zf.writestr("xl/sharedStrings.xml", f'<sst xmlns="{ns}"><si><t>City</t></si><si><t>Ames</t></si></sst>')
+        zf.writestr("xl/sharedStrings.xml", f'<sst xmlns="{ns}"><si><t>City</t></si><si><t>Alder</t></si></sst>')
         zf.writestr("xl/worksheets/sheet1.xml", f'<worksheet xmlns="{ns}"><sheetData>{rows_xml}</sheetData></worksheet>')
     return buf.getvalue()
 
@@ -74,4 +74,4 @@ def test_workbook_absent_cells_keep_positions(spark):
             '<row r="3"><c r="A3" t="s"><v>1</v></c><c r="B3"><v>900</v></c></row>')
     frame = spark.createDataFrame([("w.xlsx", _xlsx(rows))], "file_name string, content binary")
     got = [(r.row_idx, list(r.cells)) for r in workbooks.workbook_rows(frame).orderBy("row_idx").collect()]
-    assert got == [(0, ["City", None, "Pop"]), (1, []), (2, ["Ames", "900"])]
+    assert got == [(0, ["City", None, "Pop"]), (1, []), (2, ["Alder", "900"])]

@@ -42,12 +42,12 @@ def brute_record_ids(lines: list[str]) -> list[int]:
 
 
 def test_repair_joins_broken_location_lines(spark):
-    files = {"f.csv": ["id,location,qty", '1,"1 MAIN ST', "AMES, IA", '(42.0, -93.6)",5',
+    files = {"f.csv": ["id,location,qty", '1,"1 MAIN ST', "ALDER, IA", '(42.0, -93.6)",5',
                        '2,"say ""hi""",6']}
     numbered = number_lines(lines_frame(spark, files), ["file_name"], keep_quotes=True)
     got = assemble_records(numbered, ["file_name"], "").filter("record_no > 0").select(
         "first_line_no", "record").collect()
-    assert_same_rows(got, [(2, '1,"1 MAIN STAMES, IA(42.0, -93.6)",5'), (5, '2,"say ""hi""",6')])
+    assert_same_rows(got, [(2, '1,"1 MAIN STALDER, IA(42.0, -93.6)",5'), (5, '2,"say ""hi""",6')])
 
 
 @settings(max_examples=15, deadline=None)
@@ -62,7 +62,7 @@ def test_record_ids_match_sequential_scan_at_any_block_size(spark, lines, block)
 
 
 def _sales_line(i: int, name: str, dollars: str = "12.50") -> str:
-    fields = [f"B{i:011d}", "01/05/2020", "10", name, "1 ST", "AMES", "50010", "POINT (1 2)", "1",
+    fields = [f"B{i:011d}", "01/05/2020", "10", name, "1 ST", "ALDER", "50010", "POINT (1 2)", "1",
               "Story", "1031100", "VODKA", "1", "Vendor", "111", "Item", "12", "750", "1.00",
               "1.50", "2", dollars, "1.50", "0.40"]
     buf = io.StringIO()

@@ -59,10 +59,10 @@ def test_range_load_twice_leaves_one_copy(spark, sf001):
 
 
 def test_upsert_batches_in_any_order(spark):
-    rows = [fx.sale("INV-1", "2020-01-06", 1, "A", "AMES", "VODKA", "1.00", 1.0),
-            fx.sale("INV-1", "2020-01-06", 1, "A", "AMES", "VODKA", "2.00", 2.0,
+    rows = [fx.sale("INV-1", "2020-01-06", 1, "A", "ALDER", "VODKA", "1.00", 1.0),
+            fx.sale("INV-1", "2020-01-06", 1, "A", "ALDER", "VODKA", "2.00", 2.0,
                     fetched=fx.T0.replace(day=5)),
-            fx.sale("INV-2", "2020-01-06", 1, "A", "AMES", "VODKA", "3.00", 3.0)]
+            fx.sale("INV-2", "2020-01-06", 1, "A", "ALDER", "VODKA", "3.00", 3.0)]
     a, b = fx.feed(spark, rows[1:]), fx.feed(spark, rows[:1])
     one, two = scratch_path(spark, "test-up1"), scratch_path(spark, "test-up2")
     runs.upsert_sales(spark, a, one, 0)

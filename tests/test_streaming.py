@@ -23,13 +23,13 @@ from tests.compare import assert_same_rows
 def _rows():
     t = dt.datetime(2020, 1, 8, 12, 0, 0)
     return [
-        fx.sale("INV-00000000001", "2020-01-06", 1, "A", "AMES", "VODKA", "10.00", 1.0, t),
-        fx.sale("INV-00000000002", "2020-01-06", 1, "A", "AMES", "WHISKY", "20.00", 2.0, t),
-        fx.sale("INV-00000000003", "1/7/2020", 2, "B", "Ames", "VODKA", "5.00", 0.5, t),
-        fx.sale("INV-00000000001", "2020-01-06", 1, "A", "AMES", "VODKA", "30.00", 3.0,
+        fx.sale("INV-00000000001", "2020-01-06", 1, "A", "ALDER", "VODKA", "10.00", 1.0, t),
+        fx.sale("INV-00000000002", "2020-01-06", 1, "A", "ALDER", "WHISKY", "20.00", 2.0, t),
+        fx.sale("INV-00000000003", "1/7/2020", 2, "B", "Alder", "VODKA", "5.00", 0.5, t),
+        fx.sale("INV-00000000001", "2020-01-06", 1, "A", "ALDER", "VODKA", "30.00", 3.0,
                 t + dt.timedelta(days=1)),
-        fx.sale("INV-00000000004", "2020-02-30", 1, "A", "AMES", "VODKA", "1.00", 1.0, t),
-        fx.sale("INV-00000000002", "2020-01-06", 1, "A", "AMES", "LIQUEUR", "20.00", 2.0,
+        fx.sale("INV-00000000004", "2020-02-30", 1, "A", "ALDER", "VODKA", "1.00", 1.0, t),
+        fx.sale("INV-00000000002", "2020-01-06", 1, "A", "ALDER", "LIQUEUR", "20.00", 2.0,
                 t + dt.timedelta(days=2)),
         fx.sale("INV-00000000005", "2020-01-08", 3, "C", None, "VODKA", "7.00", 1.0,
                 t + dt.timedelta(days=40)),
