@@ -204,14 +204,22 @@ def quote_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     return quote_source.quarantine_quote_lines(Tables(spark, data_dir).quote_lines)
 
 
+def _quote_rows(spark: SparkSession, data_dir: str) -> int:
+    """Lines in the quote table, an upper bound on any series' length; read
+    from Parquet footers, so it costs no scan of the data."""
+    return Tables(spark, data_dir).quote_lines.count()
+
+
 def price_drawdown(spark: SparkSession, data_dir: str, n: int = 25) -> DataFrame:
     """Percent below the rolling n-row high, per symbol."""
-    return quote_plans.price_drawdown(_parsed_quotes(spark, data_dir), n)
+    return quote_plans.price_drawdown(_parsed_quotes(spark, data_dir), n,
+                                      rows_at_most=_quote_rows(spark, data_dir))
 
 
 def rolling_high(spark: SparkSession, data_dir: str, n: int = 25) -> DataFrame:
     """Rolling n-row high per quote, warm-up rows included."""
-    return quote_plans.rolling_high(_parsed_quotes(spark, data_dir), n).select(
+    return quote_plans.rolling_high(_parsed_quotes(spark, data_dir), n,
+                                    rows_at_most=_quote_rows(spark, data_dir)).select(
         "line_id", "symbol", "date", "close", "position", "rolling_high", "full_window")
 
 

@@ -132,13 +132,16 @@ def positions_in_order(df: DataFrame, key: str, order: list[str]) -> DataFrame:
 
 
 def rolling_max_by_rows(df: DataFrame, key: str, order: list[str], value: str, n: int,
-                        rows_per_task: int = SERIES_ROWS_PER_TASK) -> DataFrame:
+                        rows_per_task: int = SERIES_ROWS_PER_TASK,
+                        rows_at_most: int | None = None) -> DataFrame:
     """Add ``position`` (from 1 per key in ``order``) and ``rolling_high``
     (largest ``value`` over the row and up to ``n - 1`` rows before it).
 
     ``order`` must be a total order. A key-only count first finds the
-    longest series. When every series fits one task, this is one window over
-    a hash exchange on the key. Otherwise rows get their global positions
+    longest series (skipped when ``rows_at_most``, an upper bound on the
+    input's rows such as its file's row count, already fits one task). When
+    every series fits one task, this is one window over a hash exchange on
+    the key. Otherwise rows get their global positions
     (:func:`positions_in_order`) and are cut into buckets of
     ``rows_per_task`` rows; the last ``n - 1`` rows of each bucket are also
     copied into the next bucket, so a window per (key, bucket) sees every
@@ -148,7 +151,8 @@ def rolling_max_by_rows(df: DataFrame, key: str, order: list[str], value: str, n
         raise ValueError("n must be at least 1")
     if rows_per_task < n:
         raise ValueError("rows_per_task must be at least n")
-    if _largest_group(df, key) <= rows_per_task:
+    fits = rows_at_most is not None and rows_at_most <= rows_per_task
+    if fits or _largest_group(df, key) <= rows_per_task:
         w = Window.partitionBy(key).orderBy(*order)
         return (df.withColumn("position", F.row_number().over(w).cast("long"))
                 .withColumn("rolling_high",
