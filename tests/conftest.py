@@ -19,8 +19,10 @@ def spark():
     session = build_session("local[*]", app_name="proofsheet-tests", shuffle_partitions=8,
                             extra_conf=conf)
     session.sparkContext.setLogLevel("ERROR")
-    if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="proofsheet-ckpt-"))
+    configured = session.conf.get("spark.checkpoint.dir", None)
+    if not configured and not session.sparkContext.getCheckpointDir():
+        # Tests only: a local folder stands in for the cluster's shared one.
+        session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="proofsheet-ckpt-"))
     yield session
 
 
