@@ -7,7 +7,7 @@ import uuid
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from proofsheet.functions import csv_field, join_plain_fields
+from proofsheet.functions import join_csv_fields, join_plain_fields
 
 
 def new_run_folder(base: str, run_id: str | None = None) -> str:
@@ -38,15 +38,10 @@ def key_value_lines(df: DataFrame, key: str, value: str, sep: str = "\t") -> Dat
                      line.alias("line"))
 
 
-def double_text(col: str) -> F.Column:
-    """Decimal text of a double that reads back to the same value."""
-    return F.col(col).cast("string")
-
-
 def csv_lines(df: DataFrame, cols: list[str]) -> DataFrame:
     """Quoted CSV lines: a field with a comma, quote or line break is wrapped
     in quotes with inner quotes doubled; null is an empty field."""
-    return df.select(F.concat_ws(",", *[csv_field(F.col(c)) for c in cols]).alias("line"))
+    return df.select(join_csv_fields([F.col(c) for c in cols]).alias("line"))
 
 
 def plain_lines(df: DataFrame, cols: list[str], sep: str = ",") -> DataFrame:

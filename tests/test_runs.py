@@ -8,7 +8,6 @@ from __future__ import annotations
 import os
 
 import pytest
-from pyspark.sql import functions as F
 
 from proofsheet import runs
 from proofsheet.plans import sales
@@ -17,10 +16,6 @@ from proofsheet.sources.text_files import read_lines
 from tests import fixtures as fx
 
 
-def _local(path: str) -> str:
-    return path[len("file:"):] if path.startswith("file:") else path
-
-
 def test_category_counts_runs_keep_earlier_folders(spark, sf001):
     base = scratch_path(spark, "test-counts")
     first = runs.category_counts(spark, sf001, base)

@@ -6,9 +6,7 @@ Feed rows are made up for the tests.
 from __future__ import annotations
 
 import datetime as dt
-import uuid
 
-from pyspark.sql import functions as F
 
 from proofsheet.plans import quotes as quote_plans
 from proofsheet.plans import sales
