@@ -10,10 +10,21 @@ from pyspark.sql import SparkSession
 # Settings every job in this library assumes: adaptive execution (runtime
 # coalescing, skew-join splitting, broadcast conversion from real sizes) and
 # UTC as the session zone, so dates derived from timestamps are UTC dates.
+# Shuffle partitions are coalesced towards 128 MiB each and scan splits are
+# 256 MiB, so a large cluster can start from many shuffle partitions
+# (``shuffle_partitions``) and let adaptive execution merge small ones; a
+# partition five times the median and over 512 MiB counts as skewed.
+# Arrow batches of 2,000 rows keep whole archives and workbooks handed to
+# Python tasks within memory.
 DEFAULT_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "128m",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "5",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "512m",
+    "spark.sql.files.maxPartitionBytes": "256m",
+    "spark.sql.execution.arrow.maxRecordsPerBatch": "2000",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.ui.enabled": "false",
