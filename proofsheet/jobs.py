@@ -234,7 +234,7 @@ def quote_series_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     classified = quote_source.classify_quote_lines(t.quote_lines)
     valid = classified.filter("reason IS NULL").select("line_id", "file_name", "symbol",
                                                        "date", "close")
-    return quote_plans.series_summary(valid)
+    return quote_plans.series_summary(valid, rows_at_most=_quote_rows(spark, data_dir))
 
 
 def export_drawdown_lines(spark: SparkSession, data_dir: str, n: int = 25) -> DataFrame:

@@ -45,7 +45,8 @@ def running_record_ids(lines: DataFrame, file_cols: list[str], line_no: str = "l
 
     A line starts a record when the double quotes on all earlier lines of its
     file number even. Adds ``starts_record`` and ``record_no`` (starting lines
-    at or before the line, minus one, so the header is record 0).
+    at or before the line, minus one, so the header is record 0), and
+    ``in_quotes`` (the line begins inside a quoted field).
 
     The running sums are split in two levels so no file is ever one task:
     lines are windowed per ``(file, block)``, computing their in-block quote
@@ -84,6 +85,7 @@ def running_record_ids(lines: DataFrame, file_cols: list[str], line_no: str = "l
     return (local.join(blocks, part, "inner")
             .withColumn("starts_record", F.when(even, F.col("_s0") == 1)
                         .otherwise(F.col("_s1") == 1))
+            .withColumn("in_quotes", ~F.col("starts_record"))
             .withColumn("record_no", F.col("_offset")
                         + F.when(even, F.col("_c0")).otherwise(F.col("_c1")) - 1)
             .drop("_block", "_pre", "_s0", "_s1", "_c0", "_c1", "_entry", "_offset"))
@@ -168,3 +170,24 @@ def rolling_max_by_rows(df: DataFrame, key: str, order: list[str], value: str, n
             .filter(~F.col("_halo"))
             .withColumnRenamed("_pos", "position")
             .drop("_bucket", "_halo"))
+
+
+def previous_in_order(df: DataFrame, keys: list[str], order: list[str], value: str,
+                      out: str = "_prev", rows_per_task: int = SERIES_ROWS_PER_TASK,
+                      rows_at_most: int | None = None) -> DataFrame:
+    """Add ``out``: ``value`` of the row before each row within ``keys`` in
+    ``order`` (a total order); null on a group's first row.
+
+    A plain ``lag`` while every group fits one task (checked as in
+    :func:`rolling_max_by_rows`); otherwise rows are numbered across tasks
+    and each row is joined to its predecessor on (group, position - 1), an
+    equi-join spread evenly over tasks.
+    """
+    grouped = df.withColumn("_k", F.struct(*keys))
+    fits = rows_at_most is not None and rows_at_most <= rows_per_task
+    if fits or _largest_group(grouped, "_k") <= rows_per_task:
+        w = Window.partitionBy(*keys).orderBy(*order)
+        return df.withColumn(out, F.lag(value).over(w))
+    placed = positions_in_order(grouped, "_k", order)
+    before = placed.select("_k", (F.col("_pos") + 1).alias("_pos"), F.col(value).alias(out))
+    return placed.join(before, ["_k", "_pos"], "left").drop("_k", "_pos")

@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -34,26 +34,56 @@ def number_lines(lines: DataFrame, file_cols: list[str],
     return numbered if keep_quotes else numbered.drop("quotes")
 
 
-def assemble_records(numbered: DataFrame, file_cols: list[str], joiner: str = "") -> DataFrame:
-    """One row per record: ``first_line_no`` and its lines joined with
-    ``joiner`` in line order.
+def commas_outside_quotes(line: Column, in_quotes: Column) -> Column:
+    """Commas of a physical line that lie outside quoted fields, given
+    whether the line begins inside one: pieces between quote characters
+    alternate between outside and inside."""
+    pieces = F.split(line, '"', -1)
+    start = in_quotes.cast("int")
+    return F.aggregate(
+        F.sequence(F.lit(0), F.size(pieces) - 1), F.lit(0),
+        lambda acc, k: acc + F.when((k + start) % 2 == 0,
+                                    F.length(F.get(pieces, k))
+                                    - F.length(F.replace(F.get(pieces, k), F.lit(","), F.lit(""))))
+        .otherwise(F.lit(0)))
+
+
+def assemble_records(numbered: DataFrame, file_cols: list[str], joiner: str = "",
+                     n_columns: int | None = None) -> DataFrame:
+    """One row per record: ``first_line_no``, ``n_fields`` and its lines
+    joined with ``joiner`` in line order.
 
     A line that starts a record and holds an even number of quotes is a
     whole record by itself (the next line starts the next one), so it is
-    passed through as is; only the lines of multi-line records are grouped,
-    and each such group is the few lines of one sales line. ``numbered``
-    must carry the ``quotes`` count (``number_lines(keep_quotes=True)``).
+    passed through as is. For multi-line records the width is first summed
+    from each line's commas outside quotes, a plain aggregate; with
+    ``n_columns`` only records of that width have their lines collected
+    (others keep a null ``record``), so a stray quote that runs to the end
+    of a file never gathers the file into one group. ``numbered`` must carry
+    ``quotes`` (``number_lines(keep_quotes=True)``).
     """
     whole = F.col("starts_record") & (F.col("quotes") % 2 == 0)
     single = numbered.filter(whole).select(
         *file_cols, "record_no", F.col("line_no").alias("first_line_no"),
         F.col("line").alias("record"))
-    lines = F.array_sort(F.collect_list(F.struct("line_no", "line")))
-    multi = (numbered.filter(~whole).groupBy(*file_cols, "record_no")
-             .agg(F.min("line_no").alias("first_line_no"), lines.alias("_lines"))
-             .select(*file_cols, "record_no", "first_line_no",
-                     F.array_join(F.transform("_lines", lambda x: x["line"]), joiner)
-                     .alias("record")))
+    single = single.withColumn("n_fields", field_count(F.col("record")))
+    keys = [*file_cols, "record_no"]
+    # The width is a window sum over the record's lines (its rows spill to
+    # disk if a record is huge); the aggregate that follows reuses the same
+    # partitioning and collects lines only for records of the wanted width.
+    width = (F.sum(commas_outside_quotes(F.col("line"), F.col("in_quotes")))
+             .over(Window.partitionBy(*keys)) + 1).cast("int")
+    wanted = F.lit(True) if n_columns is None else F.col("n_fields") == n_columns
+    multi = (numbered.filter(~whole).withColumn("n_fields", width)
+             .groupBy(*keys)
+             .agg(F.min("line_no").alias("first_line_no"), F.first("n_fields").alias("n_fields"),
+                  F.array_sort(F.collect_list(F.when(wanted, F.struct("line_no", "line"))))
+                  .alias("_lines")))
+    ok = F.lit(True) if n_columns is None else F.col("n_fields") == n_columns
+    multi = multi.select(*keys, "first_line_no",
+                         F.when(ok, F.array_join(F.transform("_lines", lambda x: x["line"]),
+                                                 joiner)).alias("record"),
+                         "n_fields")
     return single.unionByName(multi)
 
 
@@ -72,18 +102,20 @@ def csv_records(lines: DataFrame, file_cols: list[str], joiner: str = "",
                 block_lines: int = DEFAULT_BLOCK_LINES,
                 n_columns: int = N_SALES_FIELDS) -> DataFrame:
     """Data records of CSV files held as lines: the header record and blank
-    records dropped; ``n_fields`` counts fields under double-quote quoting
-    and ``_values`` holds the first ``n_columns`` parsed fields as text
-    (quotes removed, doubled quotes single, empty fields null)."""
+    records dropped; ``n_fields`` counts fields under double-quote quoting.
+    Records of ``n_columns`` fields carry their text and ``_values``, the
+    parsed fields as text (quotes removed, doubled quotes single, empty
+    fields null); records of another width carry only their position and
+    width."""
     numbered = number_lines(lines, file_cols, block_lines, keep_quotes=True)
-    records = assemble_records(numbered, file_cols, joiner)
+    records = assemble_records(numbered, file_cols, joiner, n_columns)
     ddl = ", ".join(f"_f{i} string" for i in range(n_columns))
     values = F.from_csv(F.col("record"), ddl, _CSV_OPTIONS)
     # The parsed struct comes out of a one-element generator: filters on the
     # typed fields above it cannot be pushed below it, so Catalyst never
     # copies the parse into those filters.
-    return (records.filter((F.col("record_no") > 0) & (F.col("record") != ""))
-            .withColumn("n_fields", field_count(F.col("record")))
+    return (records.filter((F.col("record_no") > 0)
+                           & (F.col("record").isNull() | (F.col("record") != "")))
             .select("*", F.explode(F.array(values)).alias("_values")))
 
 

@@ -18,7 +18,7 @@ from proofsheet.functions import quote_count
 from proofsheet.operators.windows import running_record_ids
 from proofsheet.plans import bulk
 from proofsheet.schemas import SALES_COLUMNS
-from proofsheet.sources.csv_records import assemble_records, number_lines
+from proofsheet.sources.csv_records import assemble_records, csv_records, number_lines
 from tests.compare import assert_same_rows
 
 
@@ -103,20 +103,32 @@ def test_record_ids_do_not_depend_on_split_with_random_files(spark):
 
 def test_parser_agrees_with_quote_aware_split(spark, data_root):
     """Spark's CSV parse and the comma-outside-quotes split give the same
-    width and fields on every record of the given export files."""
+    fields on every record, and the width summed line by line equals the
+    split's width, for records of any width."""
     import os
 
     from proofsheet.functions import split_outside_quotes, unquote_csv_field
-    from proofsheet.sources.csv_records import csv_records, raw_field
+    from proofsheet.sources.csv_records import csv_records, number_lines, raw_field
     from proofsheet.sources.tables import Tables
     for folder in ["sf0.01", "odd"]:
-        recs = csv_records(Tables(spark, os.path.join(data_root, folder)).sales_csv_lines,
-                           ["file_name"], "\n")
+        lines = Tables(spark, os.path.join(data_root, folder)).sales_csv_lines
+        every = assemble_records(number_lines(lines, ["file_name"], keep_quotes=True),
+                                 ["file_name"], "\n")
+        width_bad = every.filter(F.col("n_fields")
+                                 != F.size(split_outside_quotes(F.col("record"))))
+        assert width_bad.count() == 0, width_bad.limit(3).collect()
+        recs = csv_records(lines, ["file_name"], "\n")
         split = F.transform(split_outside_quotes(F.col("record")), unquote_csv_field)
-        checked = recs.select(
-            "n_fields", F.size(split).alias("split_n"),
+        checked = recs.filter("n_fields = 24").select(
             F.array(*[raw_field(i) for i in range(24)]).alias("parsed"),
             F.slice(split, 1, 24).alias("split"))
-        bad = checked.filter((F.col("n_fields") != F.col("split_n"))
-                             | ((F.col("n_fields") == 24) & (F.col("parsed") != F.col("split"))))
+        bad = checked.filter(F.col("parsed") != F.col("split"))
         assert bad.count() == 0, bad.limit(3).collect()
+
+
+def test_stray_quote_record_is_never_gathered(spark):
+    # A made-up file whose second record opens a quote that never closes.
+    lines = ["a,b,c", '1,"open,2', "3,4,5", "6,7,8", "9,10,11"]
+    recs = csv_records(lines_frame(spark, {"f": lines}), ["file_name"], "", n_columns=3)
+    got = [(r.first_line_no, r.n_fields, r.record) for r in recs.orderBy("first_line_no").collect()]
+    assert got == [(2, 2, None)]

@@ -40,3 +40,14 @@ def test_rolling_max_by_rows_small_buckets(spark):
     whole = rolling_max_by_rows(df, "k", ["t"], "v", 4)
     assert_same_rows(split.select("k", "t", "position", "rolling_high").collect(),
                      whole.select("k", "t", "position", "rolling_high").collect())
+
+
+def test_series_summary_same_when_series_split(spark, sf001):
+    from proofsheet.sources import quotes as quote_source
+    from proofsheet.sources.tables import Tables
+    classified = quote_source.classify_quote_lines(Tables(spark, sf001).quote_lines)
+    valid = classified.filter("reason IS NULL").select("line_id", "file_name", "symbol", "date",
+                                                       "close")
+    split = quotes.series_summary(valid, rows_per_task=40)
+    whole = quotes.series_summary(valid)
+    assert_same_rows(split.collect(), whole.collect(), "series summary")
