@@ -1,15 +1,15 @@
 -- Percent below the rolling 25-row high per symbol, full windows only.
 WITH v AS (
     SELECT line_id, line,
-           json_valid(line) AND json_type(line) = 'OBJECT' AS is_obj
+           coalesce(json_type(CASE WHEN json_valid(line) THEN line END) = 'OBJECT', false) AS is_obj
     FROM quote_lines
 ),
 f AS (
     SELECT line_id, line, is_obj,
-           CASE WHEN is_obj THEN json_extract_string(line, '$.symbol') END AS symbol,
-           CASE WHEN is_obj THEN json_extract_string(line, '$.date') END AS d,
-           CASE WHEN is_obj THEN json_extract_string(line, '$.close') END AS c,
-           CASE WHEN is_obj THEN json_type(line, '$.close') END AS ct
+           json_extract_string(CASE WHEN is_obj THEN line END, '$.symbol') AS symbol,
+           json_extract_string(CASE WHEN is_obj THEN line END, '$.date') AS d,
+           json_extract_string(CASE WHEN is_obj THEN line END, '$.close') AS c,
+           json_type(CASE WHEN is_obj THEN line END, '$.close') AS ct
     FROM v
 ),
 q AS (
