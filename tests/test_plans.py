@@ -44,3 +44,17 @@ def test_no_unpartitioned_window(spark, sf001):
                  "top_items_per_category"]:
         text = plan_text(getattr(jobs, name)(spark, sf001))
         assert "SinglePartition" not in text, name
+
+
+def test_no_job_plans_a_cross_product(spark, data_root):
+    import inspect
+    import os
+
+    small = os.path.join(data_root, "sf0.001")
+    names = [n for n, fn in inspect.getmembers(jobs, inspect.isfunction)
+             if not n.startswith("_") and fn.__module__ == jobs.__name__
+             and n != "enrich_sales_fail_fast"]
+    for name in names:
+        text = plan_text(getattr(jobs, name)(spark, small))
+        assert "CartesianProduct" not in text, name
+        assert "BroadcastNestedLoopJoin" not in text, name
