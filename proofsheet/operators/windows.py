@@ -191,3 +191,36 @@ def previous_in_order(df: DataFrame, keys: list[str], order: list[str], value: s
     placed = positions_in_order(grouped, "_k", order)
     before = placed.select("_k", (F.col("_pos") + 1).alias("_pos"), F.col(value).alias(out))
     return placed.join(before, ["_k", "_pos"], "left").drop("_k", "_pos")
+
+
+# Rows per block when carrying a label down a sheet.
+DEFAULT_FILL_ROWS = 1 << 16
+
+
+def forward_fill_blocks(df: DataFrame, value: Column, partition: list[str], order: str,
+                        out: str, block_rows: int = DEFAULT_FILL_ROWS) -> DataFrame:
+    """Add ``out``: the last non-null, non-empty ``value`` at or before each
+    row within ``partition`` in ``order`` (an integer row index).
+
+    Two levels, so a very long sheet is never one task: rows are filled
+    inside blocks of ``block_rows``; each block's last label is carried to
+    later blocks by a window over the small per-block table, joined back,
+    and used where a row has no label inside its own block yet.
+    """
+    if block_rows < 1:
+        raise ValueError("block_rows must be at least 1")
+    labelled = (df.withColumn("_label", F.nullif(value, F.lit("")))
+                .withColumn("_fblock", F.floor(F.col(order) / F.lit(block_rows)).cast("long")))
+    part = [*partition, "_fblock"]
+    w_in = (Window.partitionBy(*part).orderBy(order)
+            .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    local = labelled.withColumn("_local", F.last("_label", ignorenulls=True).over(w_in))
+    prior = (Window.partitionBy(*partition).orderBy("_fblock")
+             .rowsBetween(Window.unboundedPreceding, -1))
+    labelled_at = F.when(F.col("_label").isNotNull(), F.col(order))
+    blocks = (labelled.groupBy(*part).agg(F.max_by("_label", labelled_at).alias("_last"))
+              .withColumn("_carried", F.last("_last", ignorenulls=True).over(prior))
+              .select(*part, "_carried"))
+    return (local.join(blocks, part, "left")
+            .withColumn(out, F.coalesce("_local", "_carried"))
+            .drop("_label", "_fblock", "_local", "_carried"))

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from proofsheet.functions import join_plain_fields, truncate_whole
-from proofsheet.operators import forward_fill
+from proofsheet.operators.windows import DEFAULT_FILL_ROWS, forward_fill_blocks
 from proofsheet.schemas import CRIME_COLUMNS, OFFENCES
 
 SECTIONED_FROM_YEAR = 2020
@@ -27,11 +27,12 @@ def file_year(file_name: Column) -> Column:
     return F.regexp_extract(file_name, _FILE_YEAR, 1).try_cast("int")
 
 
-def with_state(cells: DataFrame) -> DataFrame:
+def with_state(cells: DataFrame, block_rows: int = DEFAULT_FILL_ROWS) -> DataFrame:
     """Add ``state``: the last non-empty first cell at or before each row of
-    its sheet, as written; null before any."""
+    its sheet, as written; null before any. Filled in blocks of rows, so one
+    long sheet is spread over several tasks."""
     first = F.get(F.col("cells"), 0)
-    return cells.withColumn("state", forward_fill(first, ["file_name"], ["row_idx"]))
+    return forward_fill_blocks(cells, first, ["file_name"], "row_idx", "state", block_rows)
 
 
 def filter_section(cells: DataFrame, section: str = DEFAULT_SECTION) -> DataFrame:

@@ -51,3 +51,13 @@ def test_series_summary_same_when_series_split(spark, sf001):
     split = quotes.series_summary(valid, rows_per_task=40)
     whole = quotes.series_summary(valid)
     assert_same_rows(split.collect(), whole.collect(), "series summary")
+
+
+@pytest.mark.parametrize("block_rows", [1, 2, 7, 1000])
+def test_forward_fill_same_at_any_block_size(spark, sf001, block_rows):
+    from proofsheet.plans import reports
+    from proofsheet.sources.tables import Tables
+    cells = Tables(spark, sf001).report_cells
+    split = reports.with_state(cells, block_rows).select("file_name", "row_idx", "state")
+    whole = jobs.forward_fill_state(spark, sf001)
+    assert_same_rows(split.collect(), whole.collect(), f"block_rows={block_rows}")
