@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from proofsheet.plans import bulk, crime, exports, quotes, reports, sales
-from proofsheet.sinks.text import land_partitions, new_run_folder
+from proofsheet.sinks.text import land_partitions, land_text_partitions, new_run_folder
 from proofsheet.sources import archives, workbooks
 from proofsheet.sources import quotes as quote_source
 from proofsheet.sources.tables import Tables
@@ -121,7 +121,7 @@ def ingest_crime_reports(spark: SparkSession, workbook_paths: str | list[str], c
     rows = reports.crime_reports(workbooks.read_workbooks(spark, workbook_paths), section)
     land_partitions(rows, crime_table, ["year"])
     landed = spark.read.parquet(crime_table)
-    land_partitions(reports.crime_text_lines(landed, keep_year=True), crime_text, ["year"])
+    land_text_partitions(reports.crime_text_lines(landed, keep_year=True), crime_text, ["year"])
 
 
 def consumption_vs_reported_crime(spark: SparkSession, data_dir: str, crime_table: str,

@@ -72,3 +72,11 @@ def write_key_value(df: DataFrame, path: str, key: str, value: str,
     if sorted_by_key:
         lines = lines.orderBy("_key")
     lines.select("line").write.mode("errorifexists").text(path)
+
+
+def land_text_partitions(lines: DataFrame, path: str, partition_cols: list[str]) -> None:
+    """Write ``line`` text files into one folder per partition value,
+    replacing exactly the partitions present (dynamic overwrite)."""
+    (lines.select("line", *partition_cols).write.mode("overwrite")
+          .option("partitionOverwriteMode", "dynamic")
+          .partitionBy(*partition_cols).text(path))

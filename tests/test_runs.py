@@ -76,3 +76,44 @@ def test_fail_fast_writes_nothing(spark, sf001, tmp_path):
     with pytest.raises(sales.BadSalesError):
         runs.enrich(spark, sf001, str(tmp_path / "out"), fail_fast=True)
     assert not os.path.exists(tmp_path / "out")
+
+
+def _sheet_xml(rows: list[list[str]]) -> str:
+    out = []
+    for r, cells in enumerate(rows, start=1):
+        cs = "".join(f'<c r="{chr(65 + i)}{r}" t="inlineStr"><is><t>{v}</t></is></c>'
+                     for i, v in enumerate(cells) if v is not None)
+        out.append(f'<row r="{r}">{cs}</row>')
+    return "".join(out)
+
+
+def test_crime_import_rerun_replaces_a_year(spark, tmp_path):
+    from tests.test_archives_workbooks import _xlsx
+    reports_dir = tmp_path / "reports"
+    reports_dir.mkdir()
+    flat = [["Table 8"], ["City", "Population", "Violent crime"], ["Alder", "900.0", "9.0"]]
+    sectioned = [["State", "City", "Population", "Violent crime"],
+                 ["HEARTLAND", "Birch", "500.0", "5.0"], ["", "Cedarton", "700.0", "7.0"],
+                 ["LAKELAND", "Aspen", "100.0", "1.0"]]
+    (reports_dir / "offenses_2019.xlsx").write_bytes(_xlsx(_sheet_xml(flat)))
+    (reports_dir / "offenses_2021.xlsx").write_bytes(_xlsx(_sheet_xml(sectioned)))
+    table, text = str(tmp_path / "crime"), str(tmp_path / "crime_text")
+    for _ in range(2):
+        runs.ingest_crime_reports(spark, str(reports_dir / "*.xlsx"), table, text)
+    got = sorted((r.year, r.city, r.population) for r in spark.read.parquet(table).collect())
+    assert got == [(2019, "Alder", 900), (2019, "Table 8", None), (2021, "Birch", 500),
+                   (2021, "Cedarton", 700)]
+    lines = sorted(r.value for r in spark.read.text(text).collect())
+    assert lines[0].startswith("2019,Alder,900,9,") and all(v.count(",") == 12 for v in lines)
+
+
+def test_archive_landing_replaces_an_archive(spark, tmp_path):
+    from proofsheet.schemas import SALES_COLUMNS
+    from tests.test_archives_workbooks import make_zip
+    from tests.test_csv_records import _sales_line
+    body = "\n".join([",".join(SALES_COLUMNS), _sales_line(1, "A"), _sales_line(2, "B")]).encode()
+    (tmp_path / "a.zip").write_bytes(make_zip({"export/liquor_sales.csv": body}))
+    table = str(tmp_path / "sales")
+    for _ in range(2):
+        runs.ingest_sales_archives(spark, str(tmp_path / "a.zip"), table, str(tmp_path / "q"))
+    assert spark.read.parquet(table).count() == 2
