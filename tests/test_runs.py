@@ -117,3 +117,20 @@ def test_archive_landing_replaces_an_archive(spark, tmp_path):
     for _ in range(2):
         runs.ingest_sales_archives(spark, str(tmp_path / "a.zip"), table, str(tmp_path / "q"))
     assert spark.read.parquet(table).count() == 2
+
+
+def test_enrich_run_writes_rows_and_quarantine(spark, sf001, tmp_path):
+    from proofsheet import jobs
+    run = runs.enrich(spark, sf001, str(tmp_path / "enriched"))
+    lines = spark.read.text(f"{run}/enriched").count()
+    assert lines == jobs.enrich_sales(spark, sf001).count()
+    reasons = {r.reason for r in spark.read.parquet(f"{run}/quarantine").collect()}
+    assert reasons <= {"date_unparsable", "amount_missing", "volume_missing"} and reasons
+
+
+def test_daily_run_csv_reads_back(spark, sf001, tmp_path):
+    from proofsheet import jobs
+    run = runs.daily_city_consumption(spark, sf001, str(tmp_path / "daily"))
+    back = spark.read.schema("purchase_date date, city string, total double, ratio double") \
+        .option("escape", '"').csv(f"{run}/daily")
+    assert back.count() == jobs.daily_city_consumption(spark, sf001).count()
