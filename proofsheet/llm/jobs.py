@@ -9,7 +9,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from proofsheet.llm import (decontamination, language_mix, quality_rules, repeated_passages, source_mix, url_rules)
+from proofsheet.llm import (chat_format, decontamination, language_mix, near_duplicates, quality_rules, repeated_passages, site_quality,
+                             source_mix, url_rules, web_archive)
 from proofsheet.sources.tables import Tables
 
 # Weights of the sources in their code point order, starting again after the last.
@@ -78,3 +79,37 @@ def find_benchmark_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     found = decontamination.decontaminate(docs, tables.read("benchmark"), cut=False)
     return found.select("doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
                         _sha256(F.array_join("items", ",")).alias("items_sha256"), "contaminated")
+
+
+def rate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Chance that a document is of good quality and that it is toxic, and whether to keep it.
+
+    Sources stand for sites and their languages for sections.
+    """
+    tables = Tables(spark, data_dir)
+    docs, labels = tables.read("documents"), ("quality", "toxic")
+    known = docs.select("doc_id", "text").join(tables.read("labels").dropDuplicates(["doc_id"]), "doc_id")
+    weights = site_quality.train(known, labels)
+    rated = site_quality.classify(docs.select("doc_id", "text", "source", "lang"), weights, labels, "source", "lang")
+    return rated.select("doc_id", "quality", "toxic", ((F.col("quality") >= 0.5) & (F.col("toxic") < 0.5)).alias("kept"))
+
+
+def archive_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write all pages to web archive packages and list the records found in them."""
+    pages = Tables(spark, data_dir).read("pages").select("page_id", "url", "html")
+    packages = web_archive.write_packages(web_archive.mark_revisits(pages), web_archive.archive_folder(spark))
+    page = lambda name: F.expr(f"try_cast(substring_index({name}, ':', -1) AS long)")
+    return web_archive.read_records(packages, with_payload=False).select(
+        page("record_id").alias("page_id"), "payload_bytes", "payload_digest", F.col("type").alias("record_type"),
+        page("refers_to").alias("refers_to"))
+
+
+def format_chats(conversations: DataFrame) -> DataFrame:
+    """Format conversations and summarise each from the formatted output."""
+    return chat_format.read_back(chat_format.format_conversations(conversations))
+
+
+def group_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The group of near copies that each document belongs to, named by its smallest id."""
+    docs = Tables(spark, data_dir).read("documents").select("doc_id", "text")
+    return near_duplicates.group_near_duplicates(docs).select("doc_id", "class_id")
