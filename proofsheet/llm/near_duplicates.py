@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType
 
 from proofsheet.llm.dart_minhash import signatures
-from proofsheet.llm.repeated_passages import distinct_texts, text_digest
+from proofsheet.llm.repeated_passages import first_copies, text_digest, texts_with_digest
 from proofsheet.llm.source_mix import BLANKS
 from proofsheet.llm.words import Words, find_words, gram_hashes, hash_words, mix, slices, words_left
 from proofsheet.session import ensure_checkpoint_dir
@@ -54,36 +54,42 @@ def shingles(words: Words, length: int = SHINGLE) -> tuple[np.ndarray, np.ndarra
     return np.concatenate(parts), np.concatenate(owners)
 
 
+def _distinct(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.Array, int, np.ndarray, np.ndarray]]:
+    """Digests, number, bytes and offsets of slices of a task's distinct texts."""
+    for batch in first_copies(batches):
+        batch = batch.filter(batch.column(2).is_valid())
+        for low, high, data, offsets in slices(batch.column(2)):
+            yield batch.column(1).slice(low, high - low), high - low, data, offsets
+
+
 def _sketches(texts: DataFrame) -> DataFrame:
     """Band keys of each distinct text that has a word."""
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for low, high, data, offsets in slices(batch.column(1)):
-                words = find_words(data, offsets)
-                grams, owner = shingles(words)
-                sketches = signatures(grams, owner, high - low, BANDS * ROWS).reshape(high - low, BANDS, ROWS)
-                keys = np.tile(np.arange(BANDS, dtype=np.uint64), (high - low, 1))
-                for row in range(ROWS):
-                    keys = mix(keys * np.uint64(0x9E3779B97F4A7C15) + sketches[:, :, row])
-                full = np.flatnonzero(np.diff(words.first))
-                yield pa.record_batch([batch.column(0).slice(low, high - low).take(pa.array(full)),
-                                       pa.array(list(keys[full].view(np.int64)), pa.list_(pa.int64()))], names=["digest", "keys"])
+        for digests, n, data, offsets in _distinct(batches):
+            words = find_words(data, offsets)
+            grams, owner = shingles(words)
+            sketches = signatures(grams, owner, n, BANDS * ROWS).reshape(n, BANDS, ROWS)
+            keys = np.tile(np.arange(BANDS, dtype=np.uint64), (n, 1))
+            for row in range(ROWS):
+                keys = mix(keys * np.uint64(0x9E3779B97F4A7C15) + sketches[:, :, row])
+            full = np.flatnonzero(np.diff(words.first))
+            yield pa.record_batch([digests.take(pa.array(full)), pa.array(list(keys[full].view(np.int64)), pa.list_(pa.int64()))],
+                                  names=["digest", "keys"])
 
-    return texts.where("text IS NOT NULL").select("digest", "text").mapInArrow(sketch, "digest binary, keys array<long>")
+    return texts.mapInArrow(sketch, "digest binary, keys array<long>")
 
 
 def _shingle_sets(texts: DataFrame) -> DataFrame:
     """Sorted distinct shingle hashes of each text, 32 bits each."""
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for low, high, data, offsets in slices(batch.column(1)):
-                grams, owner = shingles(find_words(data, offsets))
-                pairs = np.unique(owner.astype(np.uint64) << np.uint64(32) | grams >> np.uint64(32))
-                cut = np.searchsorted(pairs >> np.uint64(32), np.arange(1, high - low, dtype=np.uint64))
-                own = [part.astype(np.uint32).tobytes() for part in np.split(pairs, cut)]
-                yield pa.record_batch([batch.column(0).slice(low, high - low), pa.array(own, pa.binary())], names=["digest", "grams"])
+        for digests, n, data, offsets in _distinct(batches):
+            grams, owner = shingles(find_words(data, offsets))
+            pairs = np.unique(owner.astype(np.uint64) << np.uint64(32) | grams >> np.uint64(32))
+            cut = np.searchsorted(pairs >> np.uint64(32), np.arange(1, n, dtype=np.uint64))
+            own = [part.astype(np.uint32).tobytes() for part in np.split(pairs, cut)]
+            yield pa.record_batch([digests, pa.array(own, pa.binary())], names=["digest", "grams"])
 
-    return texts.where("text IS NOT NULL").select("digest", "text").mapInArrow(sets, "digest binary, grams binary")
+    return texts.mapInArrow(sets, "digest binary, grams binary")
 
 
 @F.arrow_udf(DoubleType())
@@ -134,7 +140,7 @@ def link_texts(docs: DataFrame, text_col: str = "text") -> DataFrame:
     """(node, root) by digest for all distinct texts that have a near copy."""
     spark = docs.sparkSession
     ensure_checkpoint_dir(spark)
-    texts = distinct_texts(docs, text_col, 1).select("digest", "text")
+    texts = texts_with_digest(docs, text_col)
     keys = _sketches(texts).dropDuplicates(["digest"]).select("digest", F.explode("keys").alias("key")).checkpoint()
     shared = keys.groupBy("key").agg(F.count("*").alias("n")).where("n > 1").select("key")
     members = keys.join(shared, "key").checkpoint()

@@ -47,37 +47,36 @@ def text_digest(text) -> F.Column:
     return F.unhex(F.md5(text.cast("binary")))
 
 
-def distinct_texts(docs: DataFrame, text_col: str, chunks: int) -> DataFrame:
-    """Texts with their digest and chunk; copies are dropped before any shuffle.
+def texts_with_digest(docs: DataFrame, text_col: str) -> DataFrame:
+    """(digest, text) of every text that is not null."""
+    return docs.select(text_digest(F.col(text_col)).alias("digest"), F.col(text_col).alias("text")).where("text IS NOT NULL")
 
-    Of each text a task passes on the first copy, and for the second one a row
-    without text that says it occurs again. Chunks so see at most two rows of
-    a text from each task.
+
+def first_copies(batches: Iterator[pa.RecordBatch], chunks: int = 1) -> Iterator[pa.RecordBatch]:
+    """(chunk, digest, text) with a task's copies of a text combined before any shuffle.
+
+    The first copy is passed on, and for the second one a row without text that
+    says it occurs again. Chunks so see at most two rows of a text from each task.
     """
-    def first_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        seen: dict[bytes, bool] = {}
-        for batch in batches:
-            digests = batch.column(0).to_pylist()
-            take, again = [], []
-            for i, digest in enumerate(digests):
-                if digest not in seen:
-                    seen[digest] = False
-                    take.append(i)
-                elif not seen[digest]:
-                    seen[digest] = True
-                    again.append(digest)
-            texts = batch.column(1).take(pa.array(take, pa.int64()))
-            keys = [digests[i] for i in take] + again
-            if keys:
-                yield pa.record_batch(
-                    [pa.array([int.from_bytes(k[:4], "little") % chunks for k in keys], pa.int32()),
-                     pa.array(keys, pa.binary()),
-                     pa.concat_arrays([texts, pa.nulls(len(again), texts.type)])],
-                    names=["chunk", "digest", "text"])
-
-    picked = docs.select(text_digest(F.col(text_col)).alias("digest"), F.col(text_col).alias("text"))
-    return picked.where(F.col("text").isNotNull()).mapInArrow(
-        first_copies, "chunk int, digest binary, text string")
+    seen: dict[bytes, bool] = {}
+    for batch in batches:
+        digests = batch.column(0).to_pylist()
+        take, again = [], []
+        for i, digest in enumerate(digests):
+            if digest not in seen:
+                seen[digest] = False
+                take.append(i)
+            elif not seen[digest]:
+                seen[digest] = True
+                again.append(digest)
+        texts = batch.column(1).take(pa.array(take, pa.int64()))
+        keys = [digests[i] for i in take] + again
+        if keys:
+            yield pa.record_batch(
+                [pa.array([int.from_bytes(k[:4], "little") % chunks for k in keys], pa.int32()),
+                 pa.array(keys, pa.binary()),
+                 pa.concat_arrays([texts, pa.nulls(len(again), texts.type)])],
+                names=["chunk", "digest", "text"])
 
 
 class _Chunk:
@@ -233,7 +232,8 @@ def cleaned_texts(docs: DataFrame, window: int = 35, text_col: str = "text",
     """
     spark = SparkSession.getActiveSession() or docs.sparkSession
     parts = chunks or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    texts = distinct_texts(docs, text_col, parts)
+    texts = texts_with_digest(docs, text_col).mapInArrow(
+        lambda batches: first_copies(batches, parts), "chunk int, digest binary, text string")
     lengths = levels(window)
     marks = None
     for level, length in enumerate(lengths):
