@@ -6,12 +6,11 @@ similarity of 0.8 or more; a group is everything connected by links.
 Plan: copies of a text are combined first. Each distinct text gets a
 DartMinHash signature, cut into bands; texts that share a band are candidates,
 and every link is checked on the shingles themselves. A band shared by a large
-group is not expanded into all pairs: its members are compared with a few
-pivots, and those linked to one need no further comparison inside the band. The
-rest is compared with more pivots, until nothing is left. By the triangle
-inequality only texts at a similarity over 0.6 to a pivot can be linked to one
-of the texts it took away; where those are not in one group yet, they are
-compared too, so no link that connects groups is lost.
+group is not expanded into all pairs: each text is compared with two leading
+texts of its bands, which connects most of a group. Bands that still hold
+several groups are searched by rare shingles: two sets at a similarity of 0.8
+share at least one of their rarest shingles, so texts of different groups are
+compared only if they do. No link that connects groups is lost.
 """
 
 from __future__ import annotations
@@ -136,51 +135,76 @@ def connected(links: DataFrame) -> DataFrame:
         state = now
 
 
+def _single_shingles(sets: DataFrame) -> DataFrame:
+    """One row (gram, digest) for every shingle of every text."""
+    def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for digest, grams in zip(batch.column(0), batch.column(1), strict=True):
+                own = np.frombuffer(grams.as_buffer(), np.int32)
+                for low in range(0, len(own), 1 << 16):
+                    part = pa.array(own[low:low + (1 << 16)])
+                    yield pa.record_batch([part, pa.repeat(digest, len(part))], names=["gram", "digest"])
+
+    return sets.select("digest", "grams").mapInArrow(split, "gram int, digest binary")
+
+
+def _rare_shingles(sets: DataFrame) -> DataFrame:
+    """The rarest fifth of each text's shingles: (gram, digest, root, size, place).
+
+    ``place`` counts a text's shingles from the rarest on; those that no other
+    text has come first and are left out.
+    """
+    grams = _single_shingles(sets)
+    shared = grams.join(grams.groupBy("gram").agg(F.count("*").alias("n")).where("n > 1"), "gram")
+    own = Window.partitionBy("digest")
+    shared = shared.withColumn("place", F.row_number().over(own.orderBy("n", "gram"))).withColumn("shared", F.count("*").over(own))
+    rare = shared.join(sets.select("digest", "root", (F.length("grams") / 4).cast("int").alias("size")), "digest")
+    rare = rare.withColumn("place", F.col("place") + F.col("size") - F.col("shared"))
+    return rare.where(F.col("place") <= (1 - SIMILAR) * F.col("size") + 1 + 1e-9).select("gram", "digest", "root", "size", "place")
+
+
+def _pairs_between_groups(rare: DataFrame) -> DataFrame:
+    """Pairs (a, b) of texts with different roots that can be linked.
+
+    The texts of a shingle's largest group are met by the others, not by each other.
+    """
+    roots = rare.groupBy("gram", "root").agg(F.count("*").alias("n")).groupBy("gram").agg(
+        F.max_by("root", F.struct("n", "root")).alias("largest"), F.count("*").alias("roots"))
+    others = rare.join(roots.where("roots > 1"), "gram").where("root != largest")
+    one, other = others.alias("x"), rare.alias("y")
+    # Sets of these sizes at the least similarity have so many shingles in common.
+    common = F.ceil(SIMILAR / (1 + SIMILAR) * (F.col("x.size") + F.col("y.size")) - 1e-9)
+    fits = (F.col("x.root") != F.col("y.root")) & (F.col("x.place") <= F.col("x.size") - common + 1) & (
+        F.col("y.place") <= F.col("y.size") - common + 1)
+    return one.join(other, (F.col("x.gram") == F.col("y.gram")) & fits).select(*_ordered("x.digest", "y.digest")).distinct()
+
+
 def link_texts(docs: DataFrame, text_col: str = "text") -> DataFrame:
     """(node, root) by digest for all distinct texts that have a near copy."""
-    spark = docs.sparkSession
-    ensure_checkpoint_dir(spark)
+    ensure_checkpoint_dir(docs.sparkSession)
     texts = texts_with_digest(docs, text_col)
     keys = _sketches(texts).dropDuplicates(["digest"]).select("digest", F.explode("keys").alias("key")).checkpoint()
-    shared = keys.groupBy("key").agg(F.count("*").alias("n")).where("n > 1").select("key")
+    shared = keys.groupBy("key").agg(F.count("*").alias("n")).where("n > 1")
     members = keys.join(shared, "key").checkpoint()
-
-    wanted = members.select("digest").distinct()
+    # Texts that meet many others lead their bands, so that few texts lead many.
+    wanted = members.groupBy("digest").agg(F.sum("n").alias("met")).checkpoint()
+    few = wanted.select("digest")
     if wanted.count() <= BROADCAST_TEXTS:
-        wanted = F.broadcast(wanted)
-    sets = _shingle_sets(texts.join(wanted, "digest", "left_semi")).dropDuplicates(["digest"]).checkpoint()
-
-    compared = spark.createDataFrame([], "a binary, b binary, similarity double")
-    taken = spark.createDataFrame([], "key long, pivot binary, digest binary, similarity double")
-    pivots = 2
-    while not members.isEmpty():
-        order = Window.partitionBy("key").orderBy("digest")
-        chosen = members.withColumn("place", F.row_number().over(order)).where(F.col("place") <= pivots).select(
-            "key", F.col("digest").alias("pivot"))
-        meets = members.join(chosen, "key").where("digest != pivot").select("key", "pivot", "digest", *_ordered("digest", "pivot"))
-        new = meets.select("a", "b").distinct().join(compared, ["a", "b"], "left_anti")
-        compared = compared.union(_compare(new, sets)).checkpoint()
-        found = meets.join(compared, ["a", "b"]).where(F.col("similarity") > 2 * SIMILAR - 1 - 1e-9).select(
-            "key", "pivot", "digest", "similarity")
-        taken = taken.union(found).checkpoint()
-        done = taken.where(F.col("similarity") >= SIMILAR).select("key", "digest").union(
-            chosen.select("key", F.col("pivot").alias("digest")))
-        rest = members.join(done, ["key", "digest"], "left_anti")
-        several = rest.groupBy("key").agg(F.count("*").alias("n")).where("n > 1").select("key")
-        members = rest.join(several, "key").checkpoint()
-        pivots *= 2
-
-    links = compared.where(F.col("similarity") >= SIMILAR).select("a", "b")
+        few = F.broadcast(few)
+    sets = _shingle_sets(texts.join(few, "digest", "left_semi")).dropDuplicates(["digest"]).checkpoint()
+
+    leads = members.join(wanted, "digest").groupBy("key").agg(F.max_by("digest", F.struct("met", "digest")).alias("lead"))
+    led = members.join(leads, "key").where("digest != lead").groupBy("digest", "lead").agg(F.count("*").alias("n"))
+    best = Window.partitionBy("digest").orderBy(F.desc("n"), "lead")
+    led = led.withColumn("place", F.row_number().over(best)).where("place <= 2").select(*_ordered("digest", "lead")).distinct()
+    links = _compare(led, sets).where(F.col("similarity") >= SIMILAR).select("a", "b").checkpoint()
     groups = connected(links)
-    # Texts near a pivot, but in another group than the texts that it took away.
-    rooted = taken.join(groups.withColumnRenamed("node", "digest"), "digest", "left").withColumn("root", F.coalesce("root", "digest"))
-    inside = rooted.where(F.col("similarity") >= SIMILAR).select("key", "pivot", F.col("digest").alias("other"), F.col("root").alias("group"),
-                                                                F.col("similarity").alias("s"))
-    # d(x, y) >= |d(p, x) - d(p, y)| leaves out what cannot be linked.
-    outside = rooted.where(F.col("similarity") < SIMILAR).join(inside, ["key", "pivot"]).where(
-        (F.col("root") != F.col("group")) & (F.col("s") - F.col("similarity") <= 1 - SIMILAR + 1e-9))
-    late = outside.select(*_ordered("digest", "other")).distinct().join(compared, ["a", "b"], "left_anti")
-    late = _compare(late, sets).where(F.col("similarity") >= SIMILAR).select("a", "b").checkpoint()
+
+    rooted = members.join(groups.withColumnRenamed("node", "digest"), "digest", "left").withColumn("root", F.coalesce("root", "digest"))
+    mixed = rooted.groupBy("key").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low != high")
+    apart = rooted.join(mixed, "key").select("digest", "root").distinct()
+    rare = _rare_shingles(sets.join(apart, "digest").checkpoint()).checkpoint()
+    late = _compare(_pairs_between_groups(rare), sets).where(F.col("similarity") >= SIMILAR).select("a", "b").checkpoint()
     return groups if late.isEmpty() else connected(links.union(late))
 
 
