@@ -23,8 +23,8 @@ _FILE_YEAR = r"(?:^|[^0-9])([0-9]{4})(?:[^0-9]|$)"
 
 
 def file_year(file_name: Column) -> Column:
-    """The first stand-alone four-digit number in a file name."""
-    return F.regexp_extract(file_name, _FILE_YEAR, 1).try_cast("int")
+    """The first stand-alone four-digit number in a file's name, folders left out."""
+    return F.regexp_extract(F.substring_index(file_name, "/", -1), _FILE_YEAR, 1).try_cast("int")
 
 
 def with_state(cells: DataFrame, block_rows: int = DEFAULT_FILL_ROWS) -> DataFrame:

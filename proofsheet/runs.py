@@ -30,7 +30,9 @@ def _write_lines(lines: DataFrame, path: str, sort_key: str | None = None) -> No
 
 
 def _write_csv(df: DataFrame, path: str) -> None:
-    df.write.mode("errorifexists").option("header", False).option("escape", '"').csv(path)
+    # Outer blanks are part of a value: "ALDER " and "ALDER" are two cities.
+    keep_blanks = {"ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+    df.write.mode("errorifexists").options(header=False, escape='"', **keep_blanks).csv(path)
 
 
 def enrich(spark: SparkSession, data_dir: str, output_base: str, fail_fast: bool = False) -> str:

@@ -70,7 +70,7 @@ def scan_delimited(spark: SparkSession, paths: str | list[str], schema: T.Struct
     """Delimited text with no header and no quoting. Missing, empty or
     unconvertible fields are null; extra fields are ignored. Integer columns
     accept decimal text such as ``1234.0`` (truncated toward zero)."""
-    parts = F.split(F.col("value"), sep if sep != "|" else r"\|", -1)
+    parts = F.split(F.col("value"), rf"\Q{sep}\E", -1)
     cols = []
     for i, field in enumerate(schema.fields):
         text = F.nullif(F.get(parts, i), F.lit(""))
