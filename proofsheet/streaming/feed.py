@@ -28,7 +28,7 @@ from pyspark.sql import types as T
 from proofsheet.functions import parse_sale_date
 from proofsheet.plans import sales as sales_plans
 from proofsheet.schemas import FEED_COLUMNS, MONEY_TOTAL
-from proofsheet.streaming.state import PartitionedTable, apply_batch, distinct_values
+from proofsheet.streaming.state import PartitionedTable, apply_batch, batch_key, distinct_values
 
 # Digits dropped from an invoice id to name its range partition.
 RANGE_DIGITS = 5
@@ -226,7 +226,7 @@ def land_sales(spark: SparkSession, stream: DataFrame, base: str, checkpoint: st
         def plan():
             merged = merge_feed_batch(tables, batch)
             return [(tables.current, merged.current_update)]
-        apply_batch(spark, base, batch_id, plan)
+        apply_batch(spark, base, batch_key(spark, checkpoint, batch_id), plan)
     return run_stream(stream, checkpoint, handle, available_now)
 
 
@@ -255,7 +255,7 @@ def daily_city_consumption(spark: SparkSession, stream: DataFrame, lookup: DataF
                     "batch", F.lit(batch_id).cast("long"))
                 updates.append((tables.dropped, dropped))
             return updates
-        apply_batch(spark, base, batch_id, plan)
+        apply_batch(spark, base, batch_key(spark, checkpoint, batch_id), plan)
     return run_stream(stream, checkpoint, handle, available_now)
 
 
@@ -269,7 +269,7 @@ def category_counts(spark: SparkSession, stream: DataFrame, base: str, checkpoin
             merged = merge_feed_batch(tables, batch)
             return [(tables.current, merged.current_update),
                     (tables.category_totals, category_totals_update(tables, merged))]
-        apply_batch(spark, base, batch_id, plan)
+        apply_batch(spark, base, batch_key(spark, checkpoint, batch_id), plan)
     return run_stream(stream, checkpoint, handle, available_now)
 
 

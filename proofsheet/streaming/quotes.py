@@ -17,7 +17,7 @@ from pyspark.sql import types as T
 from proofsheet.plans.quotes import DEFAULT_N, price_drawdown
 from proofsheet.sources.quotes import classify_quote_lines
 from proofsheet.streaming.feed import run_stream
-from proofsheet.streaming.state import PartitionedTable, apply_batch, distinct_values
+from proofsheet.streaming.state import PartitionedTable, apply_batch, batch_key, distinct_values
 
 SYMBOL_BUCKETS = 256
 
@@ -80,7 +80,7 @@ def price_drawdown_stream(spark: SparkSession, stream: DataFrame, base: str, che
             drawdown = price_drawdown(series, n).withColumn("_bucket", symbol_bucket())
             return [(tables.quotes, series), (tables.drawdown, drawdown),
                     (tables.quarantine, bad)]
-        apply_batch(spark, base, batch_id, plan)
+        apply_batch(spark, base, batch_key(spark, checkpoint, batch_id), plan)
     return run_stream(stream, checkpoint, handle, available_now)
 
 

@@ -75,10 +75,10 @@ class PartitionedTable:
             return self.spark.createDataFrame([], self.schema)
         return self.read().filter(F.col(self.partition_col).isin(values))
 
-    def staging_path(self, batch_id: int) -> str:
+    def staging_path(self, batch_id: int | str) -> str:
         return f"{self.path}/_staging/batch={batch_id}"
 
-    def stage(self, rows: DataFrame, batch_id: int) -> bool:
+    def stage(self, rows: DataFrame, batch_id: int | str) -> bool:
         """Write the batch's new partitions to staging; False when a complete
         staging copy from an interrupted attempt is reused instead."""
         path = self.staging_path(batch_id)
@@ -88,17 +88,24 @@ class PartitionedTable:
              .write.mode("overwrite").partitionBy(self.partition_col).parquet(path))
         return True
 
-    def commit(self, batch_id: int) -> None:
+    def commit(self, batch_id: int | str) -> None:
         path = self.staging_path(batch_id)
         staged = self.spark.read.schema(self.schema).parquet(path)
         (staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
                .partitionBy(self.partition_col).parquet(self.path))
 
-    def drop_staging(self, batch_id: int) -> None:
+    def drop_staging(self, batch_id: int | str) -> None:
         _Fs(self.spark).delete(self.staging_path(batch_id))
 
 
-def apply_batch(spark: SparkSession, marker_root: str, batch_id: int,
+def batch_key(spark: SparkSession, checkpoint: str, batch_id: int) -> str:
+    """A batch's name among all streams: batch numbers start at 0 again with
+    every new checkpoint, which Spark gives an id of its own."""
+    about = spark.read.json(f"{checkpoint.rstrip('/')}/metadata", schema="id string").first()
+    return f"{about.id}-{batch_id}"
+
+
+def apply_batch(spark: SparkSession, marker_root: str, batch_id: int | str,
                 plan: Callable[[], list[tuple[PartitionedTable, DataFrame]]]) -> bool:
     """Run one batch under the protocol above; ``plan`` returns the new
     partitions of each table, computed from pre-batch state. Returns False

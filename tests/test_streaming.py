@@ -57,6 +57,18 @@ def test_land_sales_survives_restart(spark):
     assert_same_rows(got, sales.current_sales(frame).collect())
 
 
+def test_new_checkpoint_with_only_new_files_adds_them(spark):
+    run = scratch_path(spark, "test-new-checkpoint")
+    rows = _rows()
+    frame = fx.feed(spark, rows)
+    for name, part in (("one", rows[:3]), ("two", rows[3:])):
+        _write_batches(spark, part, f"{run}/{name}", [])
+        stream = feed.feed_stream(spark, f"{run}/{name}/*", frame.schema)
+        feed.land_sales(spark, stream, f"{run}/t", f"{run}/checkpoint-{name}")
+    got = feed.current_table(feed.FeedTables(spark, f"{run}/t", frame.schema)).collect()
+    assert_same_rows(got, sales.current_sales(frame).collect())
+
+
 def test_daily_consumption_stream_applies_corrections(spark):
     run = scratch_path(spark, "test-daily")
     rows = _rows()
