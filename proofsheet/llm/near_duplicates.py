@@ -113,15 +113,20 @@ def _ordered(one: str, other: str) -> list[Column]:
     return [F.least(one, other).alias("a"), F.greatest(one, other).alias("b")]
 
 
+def _are_stars(tied: DataFrame) -> bool:
+    """Whether every node has one root, and no root is itself tied to another."""
+    ends = tied.select(F.explode(F.array(F.struct("node", "root"), F.struct(F.col("root").alias("node"), "root"))).alias("end"))
+    return ends.groupBy("end.node").agg(F.min("end.root").alias("low"), F.max("end.root").alias("high")).where("low != high").isEmpty()
+
+
 def connected(links: DataFrame) -> DataFrame:
     """(node, root) for every node of the links (a, b), root being the smallest node connected.
 
     Every round ties each node's neighbours to the smallest of them, first
     those above the node, then those below. The links end as one star per group.
     """
-    tied = links.select(F.greatest("a", "b").alias("node"), F.least("a", "b").alias("root")).where("node != root").distinct()
-    state = None
-    while True:
+    tied = links.select(F.greatest("a", "b").alias("node"), F.least("a", "b").alias("root")).where("node != root").distinct().checkpoint()
+    while not _are_stars(tied):
         both = tied.union(tied.select("root", "node"))
         lowest = both.groupBy("node").agg(F.min("root").alias("low")).withColumn("low", F.least("low", "node"))
         above = both.join(lowest, "node").where("root > node").select(F.col("root").alias("node"), F.col("low").alias("root"))
@@ -129,10 +134,7 @@ def connected(links: DataFrame) -> DataFrame:
         lowest = above.groupBy("node").agg(F.min("root").alias("low"))
         below = above.join(lowest, "node").where("root != low").select(F.col("root").alias("node"), F.col("low").alias("root"))
         tied = below.union(lowest).distinct().checkpoint()
-        now = tied.agg(F.count("*"), F.bit_xor(F.xxhash64("node", "root"))).first()
-        if now == state:
-            return tied
-        state = now
+    return tied
 
 
 def _single_shingles(sets: DataFrame) -> DataFrame:
