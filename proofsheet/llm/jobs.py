@@ -88,8 +88,8 @@ def rate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     tables = Tables(spark, data_dir)
     docs, labels = tables.read("documents"), ("quality", "toxic")
-    known = docs.select("doc_id", "text").join(tables.read("labels").dropDuplicates(["doc_id"]), "doc_id")
-    weights = site_quality.train(known, labels)
+    known = site_quality.choose_labelled(tables.read("labels"), labels)
+    weights = site_quality.train(docs.select("doc_id", "text").join(F.broadcast(known), "doc_id"), labels)
     rated = site_quality.classify(docs.select("doc_id", "text", "source", "lang"), weights, labels, "source", "lang")
     return rated.select("doc_id", "quality", "toxic", ((F.col("quality") >= 0.5) & (F.col("toxic") < 0.5)).alias("kept"))
 

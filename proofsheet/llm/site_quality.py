@@ -43,15 +43,24 @@ def features(texts) -> tuple[np.ndarray, np.ndarray]:
     return np.concatenate(rows), np.concatenate(found)
 
 
-def train(labelled: DataFrame, labels: Sequence[str], text_col: str = "text", max_docs: int = 20_000) -> np.ndarray:
+def choose_labelled(known: DataFrame, labels: Sequence[str], id_col: str = "doc_id", max_docs: int = 20_000) -> DataFrame:
+    """The ids and labels of about ``max_docs`` documents, chosen by a hash of the id.
+
+    Small enough to broadcast, so the texts need no shuffle to meet their
+    labels. Rows with a null label are left out, and of repeated ids one stays.
+    """
+    known = known.select(id_col, *labels).dropna().dropDuplicates([id_col])
+    share = min(1.0, max_docs / max(known.count(), 1))
+    return known.where(F.pmod(F.xxhash64(id_col), F.lit(1 << 20)) < F.lit(int((1 << 20) * share)))
+
+
+def train(labelled: DataFrame, labels: Sequence[str], text_col: str = "text") -> np.ndarray:
     """Log-odds weights per feature and label, the last row being the prior.
 
-    Learns from about ``max_docs`` of the labelled texts, chosen by a hash of
-    the text. Rows without text or with a null label are left out.
+    Learns from every row, so give it a bounded number of them, as
+    :func:`choose_labelled` does. Rows without text or with a null label are left out.
     """
     rows = labelled.select(F.col(text_col).alias("text"), *[F.col(x).cast("int").alias(x) for x in labels]).dropna()
-    n = rows.count()
-    rows = rows.where(F.pmod(F.xxhash64("text"), F.lit(1 << 20)) < F.lit(int((1 << 20) * min(1.0, max_docs / max(n, 1)))))
 
     def count(batches):
         total = np.zeros(((1 << BITS) + 1, 2 * len(labels)), np.int32)

@@ -35,3 +35,10 @@ def test_odd_rows(spark):
     weights = site_quality.train(docs.withColumn("y", F.lit(1)).limit(0), ["y"])
     assert {r.y for r in site_quality.classify(docs, weights, ["y"], "source", "lang").collect()} == {0.5}
     assert site_quality.classify(docs.limit(0), weights, ["y"], "source", "lang").count() == 0
+
+
+def test_labelled_sample_is_bounded_and_whole_rows(spark):
+    known = spark.createDataFrame([(i % 900, i % 2, None if i % 10 == 0 else 1) for i in range(1800)], "doc_id int, good int, bad int")
+    every = site_quality.choose_labelled(known, ["good", "bad"])
+    assert every.count() == every.select("doc_id").distinct().count() == 810
+    assert 100 < site_quality.choose_labelled(known, ["good", "bad"], max_docs=200).count() < 300
