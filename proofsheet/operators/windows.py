@@ -91,106 +91,63 @@ def running_record_ids(lines: DataFrame, file_cols: list[str], line_no: str = "l
             .drop("_block", "_pre", "_s0", "_s1", "_c0", "_c1", "_entry", "_offset"))
 
 
-# Rows one window task may take for a single key; longer series are cut
-# into buckets of this many rows.
-SERIES_ROWS_PER_TASK = 2_000_000
-
-
-def _largest_group(df: DataFrame, key: str) -> int:
-    """Rows of the largest ``key`` group (a key-only, map-side combined count)."""
-    top = df.groupBy(key).count().agg(F.max("count")).first()[0]
-    return int(top or 0)
+# Rows of a series that one window task takes.
+SERIES_BUCKET_ROWS = 1 << 17
 
 
 def positions_in_order(df: DataFrame, key: str, order: list[str]) -> DataFrame:
-    """Add ``_pos``: 1-based position of each row within its ``key`` in
-    ``order`` (which must be total), without ever putting one key in one task.
-
-    Rows are range-partitioned on (key, order) - Spark samples the bounds, so
-    a dominant key spreads over many partitions - and sorted inside each
-    partition. Within a partition a key's rows are contiguous, so their
-    monotonically increasing ids are consecutive; a small per-(partition,
-    key) table gives each chunk's first id and, by a running sum over the
-    chunks of a key, its offset. The numbered rows are checkpointed to the
-    shared checkpoint folder first, so the chunk table and the rows it is
-    joined back to come from one materialised copy.
+    """Add ``_pos``: 1-based position of each row within its ``key`` in ``order``.
+
+    ``order`` must be total, and neither the key nor the first order column
+    (such as a date) null. Rows are numbered within each value of that column;
+    a running sum over the counts of these values, a small table, gives where
+    each starts. So no task holds a whole series.
     """
-    from proofsheet.operators.joins import broadcast_if_small
-    from proofsheet.session import ensure_checkpoint_dir
-    ensure_checkpoint_dir(df.sparkSession)
-    ranged = (df.repartitionByRange(key, *order)
-              .sortWithinPartitions(key, *order)
-              .withColumn("_part", F.spark_partition_id())
-              .withColumn("_id", F.monotonically_increasing_id())
-              .checkpoint(eager=True))
-    prior = Window.partitionBy(key).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
-    chunks = (ranged.groupBy("_part", key)
-              .agg(F.min("_id").alias("_first"), F.count("*").alias("_rows"))
-              .withColumn("_offset", F.coalesce(F.sum("_rows").over(prior), F.lit(0)))
-              .drop("_rows"))
-    return (ranged.join(broadcast_if_small(chunks), ["_part", key])
-            .withColumn("_pos", F.col("_offset") + F.col("_id") - F.col("_first") + 1)
-            .drop("_part", "_id", "_first", "_offset"))
+    step = [key, order[0]]
+    prior = Window.partitionBy(key).orderBy(order[0]).rowsBetween(Window.unboundedPreceding, -1)
+    starts = (df.groupBy(*step).agg(F.count("*").alias("_rows"))
+              .select(*step, F.coalesce(F.sum("_rows").over(prior), F.lit(0)).alias("_start")))
+    numbered = df.withColumn("_at", F.row_number().over(Window.partitionBy(*step).orderBy(*order)))
+    return numbered.join(starts, step).withColumn("_pos", F.col("_start") + F.col("_at")).drop("_start", "_at")
 
 
 def rolling_max_by_rows(df: DataFrame, key: str, order: list[str], value: str, n: int,
-                        rows_per_task: int = SERIES_ROWS_PER_TASK,
-                        rows_at_most: int | None = None) -> DataFrame:
+                        rows_per_task: int = SERIES_BUCKET_ROWS) -> DataFrame:
     """Add ``position`` (from 1 per key in ``order``) and ``rolling_high``
     (largest ``value`` over the row and up to ``n - 1`` rows before it).
 
-    ``order`` must be a total order. A key-only count first finds the
-    longest series (skipped when ``rows_at_most``, an upper bound on the
-    input's rows such as its file's row count, already fits one task). When
-    every series fits one task, this is one window over a hash exchange on
-    the key. Otherwise rows get their global positions
-    (:func:`positions_in_order`) and are cut into buckets of
-    ``rows_per_task`` rows; the last ``n - 1`` rows of each bucket are also
-    copied into the next bucket, so a window per (key, bucket) sees every
-    row's full frame, and the copies are dropped afterwards.
+    A series is cut into buckets of ``rows_per_task`` rows, or ``n`` if that is
+    more. The last ``n - 1`` rows of a bucket also go to the next one, so a
+    window per bucket sees every row's full frame.
     """
     if n < 1:
         raise ValueError("n must be at least 1")
-    if rows_per_task < n:
-        raise ValueError("rows_per_task must be at least n")
-    fits = rows_at_most is not None and rows_at_most <= rows_per_task
-    if fits or _largest_group(df, key) <= rows_per_task:
-        w = Window.partitionBy(key).orderBy(*order)
-        return (df.withColumn("position", F.row_number().over(w).cast("long"))
-                .withColumn("rolling_high",
-                            F.max(value).over(w.rowsBetween(-(n - 1), 0))))
-    placed = positions_in_order(df, key, order).withColumn(
-        "_bucket", F.floor((F.col("_pos") - 1) / F.lit(rows_per_task)).cast("long"))
-    tail = (F.col("_pos") - 1) % F.lit(rows_per_task) >= F.lit(rows_per_task - (n - 1))
-    halo = (placed.filter(tail if n > 1 else F.lit(False))
-            .withColumn("_bucket", F.col("_bucket") + 1).withColumn("_halo", F.lit(True)))
-    rows = placed.withColumn("_halo", F.lit(False)).unionByName(halo)
+    size = max(rows_per_task, n)
+    own = F.floor((F.col("_pos") - 1) / size).cast("long")
+    needed_next = (F.col("_pos") - 1) % size >= size - (n - 1)
+    rows = positions_in_order(df, key, order).withColumn(
+        "_bucket", F.explode(F.when(needed_next, F.array(own, own + 1)).otherwise(F.array(own))))
     w = Window.partitionBy(key, "_bucket").orderBy("_pos").rowsBetween(-(n - 1), 0)
     return (rows.withColumn("rolling_high", F.max(value).over(w))
-            .filter(~F.col("_halo"))
-            .withColumnRenamed("_pos", "position")
-            .drop("_bucket", "_halo"))
+            .filter(F.col("_bucket") == own)
+            .withColumnRenamed("_pos", "position").drop("_bucket"))
 
 
-def previous_in_order(df: DataFrame, keys: list[str], order: list[str], value: str,
-                      out: str = "_prev", rows_per_task: int = SERIES_ROWS_PER_TASK,
-                      rows_at_most: int | None = None) -> DataFrame:
-    """Add ``out``: ``value`` of the row before each row within ``keys`` in
-    ``order`` (a total order); null on a group's first row.
+def previous_in_order(df: DataFrame, keys: list[str], order: str, value: str,
+                      out: str = "_prev", block_rows: int = SERIES_BUCKET_ROWS) -> DataFrame:
+    """Add ``out``: the non-null ``value`` of the row before each row within
+    ``keys`` in ``order`` (a unique whole number); null on a group's first row.
 
-    A plain ``lag`` while every group fits one task (checked as in
-    :func:`rolling_max_by_rows`); otherwise rows are numbered across tasks
-    and each row is joined to its predecessor on (group, position - 1), an
-    equi-join spread evenly over tasks.
+    Rows look back inside blocks of ``block_rows`` numbers; the first row of a
+    block takes the last value of the group's block before it.
     """
-    grouped = df.withColumn("_k", F.struct(*keys))
-    fits = rows_at_most is not None and rows_at_most <= rows_per_task
-    if fits or _largest_group(grouped, "_k") <= rows_per_task:
-        w = Window.partitionBy(*keys).orderBy(*order)
-        return df.withColumn(out, F.lag(value).over(w))
-    placed = positions_in_order(grouped, "_k", order)
-    before = placed.select("_k", (F.col("_pos") + 1).alias("_pos"), F.col(value).alias(out))
-    return placed.join(before, ["_k", "_pos"], "left").drop("_k", "_pos")
+    part = [*keys, "_block"]
+    blocked = df.withColumn("_block", F.floor(F.col(order) / block_rows).cast("long"))
+    lasts = (blocked.groupBy(*part).agg(F.max_by(value, order).alias("_last"))
+             .select(*part, F.lag("_last").over(Window.partitionBy(*keys).orderBy("_block")).alias("_carried")))
+    before = F.lag(value).over(Window.partitionBy(*part).orderBy(order))
+    return (blocked.withColumn("_before", before).join(lasts, part, "left")
+            .withColumn(out, F.coalesce("_before", "_carried")).drop("_block", "_before", "_carried"))
 
 
 # Rows per block when carrying a label down a sheet.

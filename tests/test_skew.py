@@ -7,7 +7,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from proofsheet import jobs
-from proofsheet.operators.windows import positions_in_order, rolling_max_by_rows
+from proofsheet.operators.windows import positions_in_order, previous_in_order, rolling_max_by_rows
 from proofsheet.plans import quotes
 from tests.compare import assert_same_rows
 
@@ -37,7 +37,9 @@ def test_rolling_max_by_rows_small_buckets(spark):
     df = spark.createDataFrame([("A", i, float((i * 37) % 11)) for i in range(40)],
                                "k string, t int, v double")
     split = rolling_max_by_rows(df, "k", ["t"], "v", 4, rows_per_task=5)
-    whole = rolling_max_by_rows(df, "k", ["t"], "v", 4)
+    w = Window.partitionBy("k").orderBy("t")
+    whole = df.select("*", F.row_number().over(w).cast("long").alias("position"),
+                      F.max("v").over(w.rowsBetween(-3, 0)).alias("rolling_high"))
     assert_same_rows(split.select("k", "t", "position", "rolling_high").collect(),
                      whole.select("k", "t", "position", "rolling_high").collect())
 
@@ -53,6 +55,14 @@ def test_series_summary_same_when_series_split(spark, sf001):
     assert_same_rows(split.collect(), whole.collect(), "series summary")
 
 
+@pytest.mark.parametrize("block_rows", [1, 3, 100])
+def test_previous_value_equals_lag(spark, block_rows):
+    df = spark.range(60).selectExpr("id % 2 AS a", "id * id AS t", "id * 7 % 11 AS v")
+    got = previous_in_order(df, ["a"], "t", "v", "before", block_rows)
+    lag = df.withColumn("before", F.lag("v").over(Window.partitionBy("a").orderBy("t")))
+    assert_same_rows(got.collect(), lag.collect(), f"block_rows={block_rows}")
+
+
 @pytest.mark.parametrize("block_rows", [1, 2, 7, 1000])
 def test_forward_fill_same_at_any_block_size(spark, sf001, block_rows):
     from proofsheet.plans import reports
