@@ -69,10 +69,16 @@ def decimal_text(value: Column) -> Column:
     """A double as plain decimal text that reads back to the same value.
 
     Spark renders doubles with the shortest round-trip digits, switching to
-    an exponent outside [1e-3, 1e7); those are re-rendered through a wide
-    decimal with trailing zeros removed.
+    an exponent outside [1e-3, 1e7); there the point is moved in those digits.
     """
     text = value.cast("string")
-    wide = value.try_cast("decimal(38,18)").cast("string")
-    trimmed = F.regexp_replace(F.regexp_replace(wide, r"0+\z", ""), r"\.\z", "")
-    return F.when(text.contains("E") & wide.isNotNull(), trimmed).otherwise(text)
+    part = lambda k: F.regexp_extract(text, r"\A-?(\d)\.(\d+)E(-?\d+)\z", k)
+    sign = F.when(text.startswith("-"), "-").otherwise("")
+    digits = F.concat(part(1), F.when(part(2) != "0", part(2)).otherwise(""))
+    whole = part(3).try_cast("int") + 1  # digits before the point
+    padded = F.concat(digits, F.repeat(F.lit("0"), whole - F.length(digits)))
+    rest = F.substring(padded, whole + 1, F.length(padded))
+    large = F.concat(F.substring(padded, F.lit(1), whole), F.when(rest != "", F.concat(F.lit("."), rest)).otherwise(""))
+    small = F.concat(F.lit("0."), F.repeat(F.lit("0"), -whole), digits)
+    moved = F.concat(sign, F.when(whole > 0, large).otherwise(small))
+    return F.when(text.contains("E"), moved).otherwise(text)

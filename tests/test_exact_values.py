@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import functions as F
 
 from proofsheet.functions.dates import parse_sale_date
+from proofsheet.functions.text import decimal_text
 from proofsheet.plans.reports import file_year
 from proofsheet.runs import _write_csv
 from proofsheet.sources.files import scan_delimited
@@ -34,3 +35,9 @@ def test_time_part_must_be_a_time(spark):
     texts = ["2020-01-06", "2020-01-06T00:00:00.000", "2020-01-06 10:30", "2020-01-06T10:30:00Z", "2020-01-06Tjunk", "2020-01-06 "]
     rows = spark.createDataFrame([(t,) for t in texts], "t string").select(parse_sale_date(F.col("t")).isNotNull().alias("ok")).collect()
     assert [r.ok for r in rows] == [True, True, True, True, False, False]
+
+
+def test_decimal_text_reads_back_to_the_same_double(spark):
+    values = [-9.876543210987654e-4, 1e-20, 5e-324, 1.5e7, -123456789.125, 1e22, 1.7976931348623157e308, 0.0, -12.5]
+    rows = spark.createDataFrame([(v,) for v in values], "v double").select("v", decimal_text(F.col("v")).alias("t")).collect()
+    assert all(float(r.t) == r.v and "E" not in r.t for r in rows)
