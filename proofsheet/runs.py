@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from proofsheet.plans import bulk, crime, exports, quotes, reports, sales
+from proofsheet.session import scratch_path
 from proofsheet.sinks.text import land_partitions, land_text_partitions, new_run_folder
 from proofsheet.sources import archives, workbooks
 from proofsheet.sources import quotes as quote_source
@@ -152,14 +153,16 @@ def ingest_sales_archives(spark: SparkSession, archive_paths: str | list[str], s
 def ingest_sales_range(spark: SparkSession, feed: DataFrame, start: str, end: str,
                        sales_table: str) -> int:
     """Load ``[start, end]`` of the feed into the sales table, replacing
-    exactly those days. The range is counted first; fewer fetched rows than
-    counted fail the load before anything is written."""
+    the days that have rows. The range is counted first. The fetched rows are
+    staged, and fewer than counted fail the load before the table changes."""
     expected = sales.count_in_date_range(feed, start, end).first()["row_count"]
-    fetched = sales.range_rows(feed, start, end)
+    staged = scratch_path(spark, "range-load")
+    sales.range_rows(feed, start, end).drop("purchase_date").write.parquet(staged)
+    fetched = spark.read.parquet(staged)
     got = fetched.count()
     if got < expected:
         raise IncompleteRangeError(f"{start}..{end}: counted {expected} rows, fetched {got}")
-    land_partitions(sales.range_load(feed, start, end), sales_table, ["purchase_date"])
+    land_partitions(sales.range_load(fetched, start, end), sales_table, ["purchase_date"])
     return got
 
 

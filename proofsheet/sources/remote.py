@@ -25,7 +25,7 @@ import json
 import os
 import urllib.parse
 import urllib.request
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -42,6 +42,24 @@ ship_by_value(__name__)
 TEXT_SCHEMA = ", ".join(f"{c} string" for c in SALES_COLUMNS) + ", fetched_at timestamp"
 
 
+# The open-data API's name of each sales column.
+API_FIELDS = dict(zip(SALES_COLUMNS, [
+    "invoice_line_no", "date", "store", "name", "address", "city", "zipcode", "store_location",
+    "county_number", "county", "category", "category_name", "vendor_no", "vendor_name", "itemno",
+    "im_desc", "pack", "bottle_volume_ml", "state_bottle_cost", "state_bottle_retail",
+    "sale_bottles", "sale_dollars", "sale_liters", "sale_gallons"], strict=True))
+
+
+def _records(lines: Iterable[str], names: dict[str, str]) -> Iterator[dict]:
+    """CSV rows by sales column; ``names`` gives each column's name in the header."""
+    rows = csv.DictReader(lines)
+    missing = set(names.values()) - set(rows.fieldnames or names.values())
+    if missing:
+        raise ValueError(f"the feed lacks columns: {', '.join(sorted(missing))}")
+    for row in rows:
+        yield {column: row[name] for column, name in names.items()}
+
+
 class SliceTransport:
     """Answers count and page requests for one inclusive day range."""
 
@@ -55,15 +73,13 @@ class SliceTransport:
 class HttpTransport(SliceTransport):
     """A SoQL-style endpoint (``<base>.json`` and ``<base>.csv``)."""
 
-    def __init__(self, endpoint: str, date_field: str = "date", order_field: str = "invoice_line_no",
-                 timeout: float = 120.0):
+    def __init__(self, endpoint: str, fields: dict[str, str] = API_FIELDS, timeout: float = 120.0):
         self.base = endpoint.rstrip("/")
-        self.date_field = date_field
-        self.order_field = order_field
+        self.fields = fields
         self.timeout = timeout
 
     def _where(self, lo: dt.date, hi: dt.date) -> str:
-        return (f"{self.date_field} between '{lo.isoformat()}T00:00:00' "
+        return (f"{self.fields['date']} between '{lo.isoformat()}T00:00:00' "
                 f"and '{hi.isoformat()}T23:59:59'")
 
     def _get(self, url: str) -> bytes:
@@ -78,9 +94,10 @@ class HttpTransport(SliceTransport):
     def pages(self, lo: dt.date, hi: dt.date, page_size: int) -> Iterator[list[dict]]:
         offset = 0
         while True:
-            q = urllib.parse.urlencode({"$where": self._where(lo, hi), "$order": self.order_field,
+            q = urllib.parse.urlencode({"$where": self._where(lo, hi), "$order": self.fields["invoice_item_number"],
                                         "$limit": page_size, "$offset": offset})
-            rows = list(csv.DictReader(io.StringIO(self._get(f"{self.base}.csv?{q}").decode())))
+            page = io.StringIO(self._get(f"{self.base}.csv?{q}").decode(), newline="")
+            rows = list(_records(page, self.fields))
             if not rows:
                 return
             yield rows
@@ -104,7 +121,7 @@ class FileTransport(SliceTransport):
     def _records(self, lo: dt.date, hi: dt.date) -> Iterator[dict]:
         for path in self._files(lo, hi):
             with open(path, newline="", encoding="utf-8") as fh:
-                yield from csv.DictReader(fh)
+                yield from _records(fh, {c: c for c in SALES_COLUMNS})
 
     def count(self, lo: dt.date, hi: dt.date) -> int:
         return sum(1 for _ in self._records(lo, hi))

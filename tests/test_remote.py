@@ -5,6 +5,9 @@ Feed rows here are made up for the tests.
 
 from __future__ import annotations
 
+from datetime import date
+from urllib.parse import parse_qs, urlparse
+
 import pytest
 
 from proofsheet.sources import remote
@@ -58,3 +61,26 @@ def test_file_extract_scan(spark, tmp_path):
     typed = remote.type_feed_rows(rows).collect()
     assert [(r.invoice_item_number, r.city, float(r.sale_dollars)) for r in typed] == [
         ("I1", "ALDERTON", 12.5)]
+
+
+def test_api_pages_are_mapped_to_sales_columns(monkeypatch):
+    rows = [[f"{name}-{i}" for name in remote.API_FIELDS.values()] for i in range(3)]
+
+    def answer(self, url):
+        query = parse_qs(urlparse(url).query)
+        if "$select" in query:
+            return b'[{"count": "3"}]'
+        assert query["$order"] == ["invoice_line_no"]
+        low = int(query["$offset"][0])
+        page = rows[low:low + int(query["$limit"][0])]
+        return "\n".join(",".join(r) for r in [list(remote.API_FIELDS.values()), *page]).encode()
+
+    monkeypatch.setattr(remote.HttpTransport, "_get", answer)
+    reader = _reader(endpoint="https://feed.invalid/sales", page_size="2")
+    assert [list(row[:-1]) for row in reader.read(reader.partitions()[0])] == rows
+
+
+def test_missing_api_column_fails(monkeypatch):
+    monkeypatch.setattr(remote.HttpTransport, "_get", lambda self, url: b"invoice_line_no,date\nI1,2020-01-01\n")
+    with pytest.raises(ValueError, match="sale_dollars"):
+        next(remote.HttpTransport("https://feed.invalid/sales").pages(date(2020, 1, 1), date(2020, 1, 1), 10))
