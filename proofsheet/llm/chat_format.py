@@ -4,12 +4,13 @@ A template is any function from a list of (role, text) turns to one string. It
 is used as a black box: successive prefixes of a conversation are rendered, and
 what a turn adds to the output is its span. A template that changes what it
 wrote before, when a turn is added, is detected. The place of the text inside
-its span is found by rendering the turn with probe texts.
+its span is found by rendering the same prefix with probe texts in its place.
 
-Turns are read in order as a stream, one conversation after another, so a
-conversation of any length takes little memory: after ``PREFIX_TURNS`` turns a
-new prefix starts from the last two. A template may therefore look back at most
-one turn before the one it formats.
+Turns are read in order as a stream, one conversation after another. Every
+prefix starts at the first turn, as a template may look at the whole history, so
+a conversation is held in memory and its time grows with the square of its
+length. For templates that format each turn alone, ``turns_alone`` avoids both:
+after ``PREFIX_TURNS`` turns a new prefix starts from the last two.
 """
 
 from __future__ import annotations
@@ -17,7 +18,6 @@ from __future__ import annotations
 import hashlib
 import re
 from collections.abc import Callable, Iterator
-from itertools import takewhile
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -53,42 +53,50 @@ def read_turns(formatted: str) -> list[Turn]:
 
 
 def _common(a: str, b: str) -> int:
-    if b.startswith(a):
-        return len(a)
-    return sum(1 for _ in takewhile(lambda pair: pair[0] == pair[1], zip(a, b, strict=False)))
+    """Length of the common start, found by halving."""
+    low, high = 0, min(len(a), len(b))
+    while low < high:
+        middle = (low + high + 1) // 2
+        if a[low:middle] == b[low:middle]:
+            low = middle
+        else:
+            high = middle - 1
+    return low
 
 
 class Spans:
     """Renders one conversation turn by turn."""
 
-    def __init__(self, template: Callable[[list[Turn]], str], frames: dict):
-        self.template, self.frames = template, frames
+    def __init__(self, template: Callable[[list[Turn]], str], turns_alone: bool = False):
+        self.template, self.turns_alone = template, turns_alone
         self.turns: list[Turn] = []
-        self.before = template([])
+        self.before = ""
 
-    def add(self, turn: Turn) -> tuple[str, int, int, bool]:
-        """What the turn adds, where its text lies in that, and whether earlier output changed."""
-        first = not self.turns
-        after = self.template([*self.turns, turn])
-        start = _common(self.before, after)
-        rewritten = start < len(self.before)
-        added = after if first else after[start:]
-        key = (turn[0], self.turns[-1][0] if self.turns else None)
-        if key not in self.frames:
-            cut = 0 if first else start
-            a, b = (self.template([*self.turns, (turn[0], probe)])[cut:] for probe in "AB")
-            self.frames[key] = _common(a, b), _common(a[::-1], b[::-1])
-        head, tail = self.frames[key]
-        self.turns.append(turn)
-        self.before = after
-        if len(self.turns) > PREFIX_TURNS:
+    def add(self, turn: Turn) -> tuple[str, int, bool]:
+        """What the turn adds, where that starts in the prefix, and whether earlier output changed."""
+        if self.turns_alone and len(self.turns) > PREFIX_TURNS:
             self.turns = self.turns[-2:]
             self.before = self.template(self.turns)
-        return added, head, len(added) - tail, rewritten
+        self.turns.append(turn)
+        after = self.template(self.turns.copy())
+        start = len(self.before) if after.startswith(self.before) else _common(self.before, after)
+        rewritten = start < len(self.before)
+        self.before = after
+        return after[start:], start, rewritten
+
+    def text_place(self, start: int) -> tuple[int, int]:
+        """Where the text of the last turn lies in what it added from ``start`` on."""
+        role, text = self.turns[-1]
+        # Probes are as long as the text, as a frame may state its length.
+        a, b = (self.template([*self.turns[:-1], (role, probe * max(1, len(text)))]) for probe in "AB")
+        head = _common(a, b)
+        tail = _common(a[head:][::-1], b[head:][::-1])
+        low = min(max(head, start), len(self.before))
+        return low - start, max(low, len(self.before) - tail) - start
 
 
 def format_conversations(turns: DataFrame, template: Callable[[list[Turn]], str] = tagged_turns, loss_role: str = "assistant",
-                         conv_col: str = "conv_id") -> DataFrame:
+                         conv_col: str = "conv_id", turns_alone: bool = False) -> DataFrame:
     """One row per turn with the output it adds; a conversation's rows follow each other in order.
 
     ``turns`` has ``conv_col``, turn, role and text. Turns with equal numbers
@@ -97,22 +105,23 @@ def format_conversations(turns: DataFrame, template: Callable[[list[Turn]], str]
     conversation. Columns: conv_id, position (from 0), formatted, start (of
     ``formatted`` in the conversation's output), loss_start and loss_end (the
     text of ``loss_role`` turns inside ``formatted``, else null) and
-    rewrites_history.
+    rewrites_history. Set ``turns_alone`` only for a template whose output for a
+    turn depends on no other turn, such as :func:`tagged_turns`.
     """
     rows = turns.select(F.col(conv_col).cast("long").alias("conv_id"), "turn", F.coalesce("role", F.lit("")).alias("role"),
                         F.coalesce("text", F.lit("")).alias("text"))
     ordered = rows.repartition("conv_id").sortWithinPartitions("conv_id", "turn", "role", "text")
 
     def render(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        current, spans, frames, position, start = object(), None, {}, 0, 0
+        current, spans, position, start = object(), None, 0, 0
         for batch in batches:
             out = []
             for conv, role, text in zip(*(batch.column(c).to_pylist() for c in (0, 2, 3)), strict=True):
                 if conv != current:
-                    current, spans, position, start = conv, Spans(template, frames), 0, 0
-                added, low, high, rewritten = spans.add((role, text))
-                loss = role == loss_role
-                out.append((conv, position, added, start, low if loss else None, high if loss else None, rewritten))
+                    current, spans, position, start = conv, Spans(template, turns_alone), 0, 0
+                added, place, rewritten = spans.add((role, text))
+                low, high = spans.text_place(place) if role == loss_role else (None, None)
+                out.append((conv, position, added, start, low, high, rewritten))
                 position, start = position + 1, start + len(added)
             yield pa.record_batch([pa.array(c, t.type) for c, t in zip(zip(*out, strict=True), _FORMATTED, strict=True)],
                                   schema=_FORMATTED) if out else pa.RecordBatch.from_pylist([], _FORMATTED)

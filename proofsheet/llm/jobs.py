@@ -106,7 +106,7 @@ def archive_pages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def format_chats(conversations: DataFrame) -> DataFrame:
     """Format conversations and summarise each from the formatted output."""
-    return chat_format.read_back(chat_format.format_conversations(conversations))
+    return chat_format.read_back(chat_format.format_conversations(conversations, turns_alone=True))
 
 
 def group_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:

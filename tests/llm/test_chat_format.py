@@ -25,6 +25,7 @@ def test_read_back(spark):
             (1, 1, "assistant", HARD), (3, None, "assistant", "A"), *[(9, i, ("user", "assistant")[i % 2], f"turn {i}") for i in range(70)]]
     turns = spark.createDataFrame(rows, "conv_id long, turn int, role string, text string")
     got = {r.conv_id: r for r in read_back(format_conversations(turns)).collect()}
+    assert {r.conv_id: r for r in read_back(format_conversations(turns, turns_alone=True)).collect()} == got
     sha = lambda text: hashlib.sha256(text.encode()).hexdigest()
     chats = {}
     for conv, turn, role, text in rows:
@@ -40,7 +41,22 @@ def test_read_back(spark):
 
 def test_template_that_rewrites_history():
     upper_last = lambda turns: "".join(f"[{r}] {t}\n" for r, t in turns[:-1]) + "".join(f"[{r}] {t.upper()}!\n" for r, t in turns[-1:])
-    spans = Spans(upper_last, {})
-    assert [spans.add(("user", t))[3] for t in ("one", "two")] == [False, True]
-    spans = Spans(tagged_turns, {})
-    assert not any(spans.add(("user", t))[3] for t in ("one", "two", "three"))
+    spans = Spans(upper_last)
+    assert [spans.add(("user", t))[2] for t in ("one", "two")] == [False, True]
+    spans = Spans(tagged_turns)
+    assert not any(spans.add(("user", t))[2] for t in ("one", "two", "three"))
+
+
+def test_template_that_looks_far_back(spark):
+    def numbered(turns):
+        assert turns[0][0] == "system"
+        return "".join(f"<{i} of {turns[0][1]}, {role}, {len(text)}>{text}</{i}>\n" for i, (role, text) in enumerate(turns))
+
+    chat = [("system", "rules"), *[(("user", "assistant")[i % 2], "word " * i) for i in range(39)]]
+    table = spark.createDataFrame([(1, i, *turn) for i, turn in enumerate(chat)], "conv_id long, turn int, role string, text string")
+    rows = format_conversations(table, numbered).collect()
+    assert "".join(r.formatted for r in rows) == numbered(chat)
+    assert [r.formatted[r.loss_start:r.loss_end] for r in rows if r.loss_start is not None] == [t for r, t in chat if r == "assistant"]
+    assert not any(r.rewrites_history for r in rows)
+    last_20 = format_conversations(table, lambda turns: tagged_turns(turns[-20:])).collect()
+    assert [r.rewrites_history for r in last_20] == [False] * 20 + [True] * 20
