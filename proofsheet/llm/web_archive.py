@@ -3,8 +3,9 @@
 Each package is a ZIP file whose members are stored, not compressed again: a
 WARC file of separately compressed records, and an index with the place of each
 record. The reader finds the members through the ZIP's central directory (in
-its ZIP64 form too), reads the index, and then fetches ranges of records
+its ZIP64 form too), reads the indexes, and then fetches ranges of records
 directly from within the package, so that many tasks can share a large one.
+Packages of other writers may hold several WARC files and CDXJ indexes.
 
 Packages lie on any storage that pyarrow reaches by URI (local, HDFS, S3, GCS).
 """
@@ -17,6 +18,7 @@ import re
 import struct
 import uuid
 import zipfile
+import zlib
 from collections.abc import Iterator
 from datetime import UTC, datetime
 from typing import BinaryIO
@@ -164,6 +166,60 @@ def zip_members(file: BinaryIO, size: int) -> dict[str, tuple[int, int]]:
     return found
 
 
+def index_entries(index: bytes) -> Iterator[dict]:
+    """The JSON part of every CDXJ line, whether or not a key and a time stand before it."""
+    for line in index.splitlines():
+        if line.strip() and not line.startswith(b"!"):  # such lines describe the index
+            yield json.loads(line if line.startswith(b"{") else line.split(b" ", 2)[2])
+
+
+def gzip_places(file: BinaryIO, start: int, length: int) -> Iterator[tuple[int, int]]:
+    """Place and length of each separately compressed record in a part of a file."""
+    file.seek(start)
+    at, read, data, unpack = start, start, b"", zlib.decompressobj(31)
+    while data or read < start + length:
+        if not data:
+            data = file.read(min(1 << 16, start + length - read))
+            if not data:
+                raise ValueError("the package ends within a WARC file")
+            read += len(data)
+        unpack.decompress(data)
+        data = unpack.unused_data
+        if unpack.eof:
+            yield at, read - len(data) - at
+            at, unpack = read - len(data), zlib.decompressobj(31)
+    if at < read:
+        raise ValueError("a WARC file ends within a record")
+
+
+def record_places(file: BinaryIO, size: int) -> list[tuple[int, int]]:
+    """Place and length of the records in one package.
+
+    All indexes count, and a record in several of them counts once. WARC files
+    that no index mentions are searched for their records.
+    """
+    members = zip_members(file, size)
+    places, indexed = {}, set()
+    for name, (start, length) in members.items():
+        if not re.fullmatch(r"indexes/.*\.cdxj?(\.gz)?", name):
+            continue
+        file.seek(start)
+        index = file.read(length)
+        for entry in index_entries(gzip.decompress(index) if name.endswith(".gz") else index):
+            stated = entry.get("filename", DATA)
+            member = stated if stated in members else f"archive/{stated}"
+            if member not in members:
+                raise ValueError(f"{name} mentions {stated}, which is not stored in the package")
+            indexed.add(member)
+            places[members[member][0] + int(entry["offset"])] = int(entry["length"])
+    for name, (start, length) in members.items():
+        if re.fullmatch(r"archive/.*\.warc(\.gz)?", name) and name not in indexed and length:
+            if not name.endswith(".gz"):
+                raise ValueError(f"no index mentions the uncompressed {name}")
+            places.update(gzip_places(file, start, length))
+    return sorted(places.items())
+
+
 def list_records(packages: DataFrame) -> DataFrame:
     """Place and length of every record in the packages of a ``path`` column."""
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -171,12 +227,9 @@ def list_records(packages: DataFrame) -> DataFrame:
             for path in batch.column(0).to_pylist():
                 store, inner = _open(path)
                 with store.open_input_file(inner) as file:
-                    members = zip_members(file, file.size())
-                    data, (start, length) = members[DATA][0], members[INDEX]
-                    file.seek(start)
-                    places = [json.loads(line) for line in file.read(length).splitlines()]
-                yield pa.record_batch([pa.array([path] * len(places), pa.string()), pa.array([data + p["offset"] for p in places], pa.int64()),
-                                       pa.array([p["length"] for p in places], pa.int64())], names=["path", "offset", "length"])
+                    places = record_places(file, file.size())
+                yield pa.record_batch([pa.array([path] * len(places), pa.string()), pa.array([p[0] for p in places], pa.int64()),
+                                       pa.array([p[1] for p in places], pa.int64())], names=["path", "offset", "length"])
 
     return packages.select("path").mapInArrow(read, "path string, offset long, length long")
 
@@ -186,16 +239,20 @@ _RECORD = pa.schema([("record_id", pa.string()), ("type", pa.string()), ("url",
 
 
 def parse_record(data: bytes, with_payload: bool = True) -> dict:
-    """Header fields and payload of one uncompressed WARC record."""
+    """Header fields and payload of one uncompressed WARC record; fields it lacks are null."""
     head, _, block = data.partition(b"\r\n\r\n")
-    fields = dict(line.split(": ", 1) for line in head.decode().split("\r\n")[1:])
-    http, _, payload = block[:int(fields["Content-Length"])].partition(b"\r\n\r\n")
-    revisit = fields["WARC-Type"] == "revisit"
-    stated = re.search(rb"(?im)^Content-Length: (\d+)", http)
-    return {"record_id": fields["WARC-Record-ID"].strip("<>"), "type": fields["WARC-Type"], "url": fields["WARC-Target-URI"],
-            "refers_to": fields["WARC-Refers-To"].strip("<>") if revisit else None,
-            "payload_digest": fields["WARC-Payload-Digest"].removeprefix("sha256:"),
-            "payload_bytes": int(stated[1]) if revisit else len(payload),
+    lines = (line.partition(":") for line in head.decode("utf-8", "replace").split("\r\n")[1:])
+    fields = {name.lower(): value.strip(" \t") for name, _, value in lines}
+    http, payload = b"", block[:int(fields["content-length"])]
+    if fields.get("content-type", "").startswith("application/http"):
+        http, _, payload = payload.partition(b"\r\n\r\n")
+    revisit = fields["warc-type"] == "revisit"
+    stated = re.search(rb"(?im)^Content-Length:[ \t]*(\d+)", http)
+    refers_to, digest = fields.get("warc-refers-to"), fields.get("warc-payload-digest")
+    return {"record_id": fields["warc-record-id"].strip("<>"), "type": fields["warc-type"], "url": fields.get("warc-target-uri"),
+            "refers_to": refers_to.strip("<>") if revisit and refers_to else None,
+            "payload_digest": digest and digest.removeprefix("sha256:"),
+            "payload_bytes": (int(stated[1]) if stated else None) if revisit else len(payload),
             "payload": payload if with_payload and not revisit else None}
 
 
@@ -218,7 +275,8 @@ def read_records(packages: DataFrame, with_payload: bool = True) -> DataFrame:
                         store, inner = _open(path)
                         file = store.open_input_file(inner)
                     file.seek(row["offset"])
-                    out.append(parse_record(gzip.decompress(file.read(row["length"])), with_payload))
+                    record = file.read(row["length"])
+                    out.append(parse_record(gzip.decompress(record) if record.startswith(b"\x1f\x8b") else record, with_payload))
                 yield pa.RecordBatch.from_pylist(out, _RECORD)
         if file:
             file.close()

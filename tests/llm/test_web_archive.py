@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+import gzip
 import hashlib
 import io
+import json
 import zipfile
 
 import pytest
 
-from proofsheet.llm.web_archive import archive_folder, mark_revisits, read_records, write_packages, zip_members
+from proofsheet.llm.web_archive import archive_folder, mark_revisits, read_records, warc_record, write_packages, zip_members
 
 LONG = "<p>\u00fcber</p>\r\n\r\n" * 20
 
@@ -49,3 +51,20 @@ def test_zip_members(monkeypatch, wide):
     assert {k: data[a:a + n] for k, (a, n) in members.items()} == {"a.txt": b"first member", "\u00fc/b": b"", "c": b"PK\5\6 last"}
     with pytest.raises(ValueError, match="not a ZIP"):
         zip_members(io.BytesIO(b"x" * 50), 50)
+
+
+def test_package_of_another_writer(spark, tmp_path):
+    # Made-up pages; the third file is in no index, and one record is in two.
+    record = lambda i: warc_record(i, f"http://a/{i}", b"page %d" % i, hashlib.sha256(b"page %d" % i).hexdigest(), None, "2024-01-01T00:00:00Z")
+    files = {"one.warc.gz": [gzip.compress(record(i)) for i in (1, 2)], "two.warc": [record(3), record(4)],
+             "three.warc.gz": [gzip.compress(record(i)) for i in (5, 6)]}
+    lines = {name: [f"a)/{{{i} 20240101000000 " + json.dumps({"offset": str(len(b"".join(parts[:i]))), "length": str(len(parts[i])), "filename": name})
+                    for i in range(2)] for name, parts in files.items()}
+    with zipfile.ZipFile(tmp_path / "other.wacz", "w") as package:
+        for name, parts in files.items():
+            package.writestr(f"archive/{name}", b"".join(parts))
+        package.writestr("indexes/a.cdxj", "\n".join(lines["one.warc.gz"]))
+        package.writestr("indexes/b.cdx.gz", gzip.compress("\n".join(['!meta 0 {"format": "cdxj"}', lines["one.warc.gz"][0], *lines["two.warc"]]).encode()))
+        package.writestr("indexes/b.idx", 'a)/ 20240101000000 {"offset": 0, "length": 9, "filename": "b.cdx.gz"}')
+    got = read_records(spark.createDataFrame([(f"file://{tmp_path}/other.wacz",)], "path string")).collect()
+    assert sorted((r.url, bytes(r.payload)) for r in got) == [(f"http://a/{i}", b"page %d" % i) for i in range(1, 7)]
