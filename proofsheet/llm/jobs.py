@@ -95,12 +95,17 @@ def rate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def archive_pages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write all pages to web archive packages and list the records found in them."""
+    """Write all pages to web archive packages and list the records found in them.
+
+    A payload that does not match its digest is an error.
+    """
     pages = Tables(spark, data_dir).read("pages").select("page_id", "url", "html")
     packages = web_archive.write_packages(web_archive.mark_revisits(pages), web_archive.archive_folder(spark))
     page = lambda name: F.expr(f"try_cast(substring_index({name}, ':', -1) AS long)")
+    damaged = F.raise_error(F.concat(F.lit("payload does not match its digest: "), "record_id"))
+    digest = F.when(F.col("digest_matches") == F.lit(False), damaged).otherwise(F.col("payload_digest"))
     return web_archive.read_records(packages, with_payload=False).select(
-        page("record_id").alias("page_id"), "payload_bytes", "payload_digest", F.col("type").alias("record_type"),
+        page("record_id").alias("page_id"), "payload_bytes", digest.alias("payload_digest"), F.col("type").alias("record_type"),
         page("refers_to").alias("refers_to"))
 
 

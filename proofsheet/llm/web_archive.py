@@ -12,7 +12,9 @@ Packages lie on any storage that pyarrow reaches by URI (local, HDFS, S3, GCS).
 
 from __future__ import annotations
 
+import base64
 import gzip
+import hashlib
 import json
 import re
 import struct
@@ -235,7 +237,30 @@ def list_records(packages: DataFrame) -> DataFrame:
 
 
 _RECORD = pa.schema([("record_id", pa.string()), ("type", pa.string()), ("url", pa.string()), ("refers_to", pa.string()),
-                     ("payload_digest", pa.string()), ("payload_bytes", pa.int64()), ("payload", pa.binary())])
+                     ("payload_digest", pa.string()), ("digest_matches", pa.bool_()), ("payload_bytes", pa.int64()),
+                     ("payload", pa.binary())])
+
+
+def _unchunked(body: bytes) -> bytes:
+    """A body sent in chunks, put together; a malformed one as it is."""
+    parts, at = [], 0
+    while match := re.compile(rb"([0-9A-Fa-f]+)[^\r\n]*\r\n").match(body, at):
+        size = int(match[1], 16)
+        if not size:
+            return b"".join(parts)
+        parts.append(body[match.end():match.end() + size])
+        at = match.end() + size + 2
+    return body
+
+
+def digest_matches(stated: str, payload: bytes) -> bool | None:
+    """Whether a digest like ``sha1:`` and base 32 or hex is the payload's; null for unknown kinds."""
+    kind, _, value = stated.partition(":")
+    kind = kind.lower().replace("-", "")
+    if kind not in ("md5", "sha1", "sha256", "sha512"):
+        return None
+    found = hashlib.new(kind, payload)
+    return value.lower() == found.hexdigest() or value.upper().rstrip("=") == base64.b32encode(found.digest()).decode().rstrip("=")
 
 
 def parse_record(data: bytes, with_payload: bool = True) -> dict:
@@ -249,15 +274,22 @@ def parse_record(data: bytes, with_payload: bool = True) -> dict:
     revisit = fields["warc-type"] == "revisit"
     stated = re.search(rb"(?im)^Content-Length:[ \t]*(\d+)", http)
     refers_to, digest = fields.get("warc-refers-to"), fields.get("warc-payload-digest")
+    matches = digest_matches(digest, payload) if digest and not revisit else None
+    if matches is False and re.search(rb"(?im)^Transfer-Encoding:.*chunked", http):  # some writers hash the joined chunks
+        matches = digest_matches(digest, _unchunked(payload))
     return {"record_id": fields["warc-record-id"].strip("<>"), "type": fields["warc-type"], "url": fields.get("warc-target-uri"),
             "refers_to": refers_to.strip("<>") if revisit and refers_to else None,
-            "payload_digest": digest and digest.removeprefix("sha256:"),
+            "payload_digest": digest and digest.removeprefix("sha256:"), "digest_matches": matches,
             "payload_bytes": (int(stated[1]) if stated else None) if revisit else len(payload),
             "payload": payload if with_payload and not revisit else None}
 
 
 def read_records(packages: DataFrame, with_payload: bool = True) -> DataFrame:
-    """All records of the packages; a revisit has the size and digest of what it refers to."""
+    """All records of the packages; a revisit has the size and digest of what it refers to.
+
+    digest_matches is false where a payload is not the one its record's digest
+    was taken of, and null where there is no payload or digest to compare.
+    """
     places = list_records(packages)
     stretch = F.floor(F.col("offset") / STRETCH_BYTES)
     places = places.repartition("path", stretch).sortWithinPartitions("path", "offset")
@@ -282,7 +314,7 @@ def read_records(packages: DataFrame, with_payload: bool = True) -> DataFrame:
             file.close()
 
     return places.mapInArrow(read, "record_id string, type string, url string, refers_to string, payload_digest string, "
-                                   "payload_bytes long, payload binary")
+                                   "digest_matches boolean, payload_bytes long, payload binary")
 
 
 def archive_folder(spark: SparkSession) -> str:

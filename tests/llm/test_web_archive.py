@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import base64
 import gzip
 import hashlib
 import io
@@ -10,7 +11,7 @@ import zipfile
 
 import pytest
 
-from proofsheet.llm.web_archive import archive_folder, mark_revisits, read_records, warc_record, write_packages, zip_members
+from proofsheet.llm.web_archive import archive_folder, mark_revisits, parse_record, read_records, warc_record, write_packages, zip_members
 
 LONG = "<p>\u00fcber</p>\r\n\r\n" * 20
 
@@ -68,3 +69,20 @@ def test_package_of_another_writer(spark, tmp_path):
         package.writestr("indexes/b.idx", 'a)/ 20240101000000 {"offset": 0, "length": 9, "filename": "b.cdx.gz"}')
     got = read_records(spark.createDataFrame([(f"file://{tmp_path}/other.wacz",)], "path string")).collect()
     assert sorted((r.url, bytes(r.payload)) for r in got) == [(f"http://a/{i}", b"page %d" % i) for i in range(1, 7)]
+
+
+def test_payload_is_compared_with_its_digest():
+    # Made-up pages, one of them deliberately changed after its digest was taken.
+    digest = hashlib.sha256(b"page").hexdigest()
+    matches = lambda record: parse_record(record)["digest_matches"]
+    sound = warc_record(1, "u", b"page", digest, None, "2024-01-01T00:00:00Z")
+    assert matches(sound) is True
+    assert matches(sound.replace(b"\r\n\r\npage", b"\r\n\r\npale")) is False
+    assert matches(warc_record(2, "u", b"page", digest, 1, "2024-01-01T00:00:00Z")) is None
+    base32 = base64.b32encode(hashlib.sha1(b"page").digest())
+    assert matches(sound.replace(b"sha256:" + digest.encode(), b"sha1:" + base32)) is True
+    body = b"2\r\npa\r\n2;x\r\nge\r\n0\r\n\r\n"
+    chunked = warc_record(3, "u", body, digest, None, "2024-01-01T00:00:00Z")
+    assert matches(chunked) is False
+    # As long as the header that it replaces, so that the record's length holds.
+    assert matches(chunked.replace(b"Content-Type: text/html; charset=utf-8", b"Transfer-Encoding: chunked".ljust(38))) is True
