@@ -28,11 +28,14 @@ def _same_columns(changed: DataFrame, docs: DataFrame) -> DataFrame:
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop null texts, texts without a letter, and those without a main language."""
+    """Drop null texts, texts without a letter, and mixtures without a main language.
+
+    A text too short to be a mixture stays, whatever the score of its language.
+    """
     model = language_mix.train(docs)
     named = docs.withColumn("__language", language_mix.predict(F.col("text"), model))
-    known = (F.col("__language.lang_pred") != language_mix.UNKNOWN) & (F.col("__language.score") >= LEAST_LANGUAGE_SHARE)
-    return named.where(known).drop("__language")
+    clear = (F.size("__language.languages") == 1) | (F.col("__language.score") >= LEAST_LANGUAGE_SHARE)
+    return named.where((F.col("__language.lang_pred") != language_mix.UNKNOWN) & clear).drop("__language")
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
