@@ -41,6 +41,18 @@ def _twin_places(marked: Column, place: Column) -> Column:
     return F.sort_array(F.transform(twin, lambda x: x.bitwiseAND(place)))
 
 
+def _named_windows(words: Column, places: Column) -> Column:
+    """The words of the windows at some places, sorted, each with its place."""
+    return F.sort_array(F.transform(places, lambda i: F.struct(
+        F.array_join(F.slice(words, i.cast("int") + 1, F.lit(3)), " ").alias("words"), i.alias("place"))))
+
+
+def _equal_places(named: Column) -> Column:
+    """Places of the windows whose words another one has too, sorted."""
+    twin = F.filter(named, lambda x, i: (x["words"] == F.get(named, i - 1)["words"]) | (x["words"] == F.get(named, i + 1)["words"]))
+    return F.sort_array(F.transform(twin, lambda x: x["place"]))
+
+
 def measure(docs: DataFrame, text_col: str = "text") -> DataFrame:
     """Add the counts that the rules use; a null text counts as empty.
 
@@ -63,12 +75,15 @@ def measure(docs: DataFrame, text_col: str = "text") -> DataFrame:
     # A mask of as many low bits as the places of the text need.
     rows = rows.withColumn("__place", F.pow(F.lit(2), F.ceil(F.log2(F.col("n_words") + 1))).cast("long") - 1)
     rows = rows.withColumn("__marked", _sorted_windows(F.col("__words"), F.col("__place"), F.col("n_words")))
-    rows = rows.withColumn("__starts", _twin_places(F.col("__marked"), F.col("__place")))
+    rows = rows.withColumn("__twins", _twin_places(F.col("__marked"), F.col("__place")))
+    # Different windows may share what is left of their hashes, so the words decide.
+    rows = rows.withColumn("__named", _named_windows(F.col("__words"), F.col("__twins")))
+    rows = rows.withColumn("__starts", _equal_places(F.col("__named")))
     # Each repeated window covers three words, or those up to the next one.
     gaps = F.zip_with("__starts", _tail(F.col("__starts")), lambda a, b: F.least(F.lit(3).cast("long"), b - a))
     rows = rows.withColumn("n_repeat_words", F.aggregate(gaps, F.lit(0).cast("long"), lambda total, x: total + x))
     failed = (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
-    return rows.withColumn("base_failed", failed).drop("__words", "__lines", "__marked", "__place", "__starts")
+    return rows.withColumn("base_failed", failed).drop("__words", "__lines", "__marked", "__place", "__twins", "__named", "__starts")
 
 
 def default_rules(text_col: str = "text") -> dict[str, Column]:

@@ -28,6 +28,13 @@ def test_counts_match_plain_python(spark):
     assert not any(r.kept for r in rows if r.base_failed)
 
 
+def test_equal_hashes_are_no_repeats(spark, monkeypatch):
+    monkeypatch.setattr(quality_rules.F, "xxhash64", lambda *columns: quality_rules.F.lit(0).cast("long"))
+    texts = [" ".join(f"w{i}" for i in range(60)), "a b c d a b c e b c d"]
+    rows = quality_rules.measure(documents(spark, texts)).collect()
+    assert {r.text: r.n_repeat_words for r in rows} == {text: expected(text)[4] for text in texts}
+
+
 def test_verdict_does_not_depend_on_order(spark):
     good = " ".join(f"word{i} goes{i} on." for i in range(40))
     texts = [good, good.upper(), " ".join(w + "%%%" for w in good.split()), "\n".join(f"| {i} |" for i in range(90))]
