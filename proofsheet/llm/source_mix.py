@@ -109,12 +109,14 @@ def mix_sources(docs: DataFrame, weights: Sequence[float], max_epochs: int = 3,
 def repetitions(mixed: DataFrame, text_col: str = "text") -> DataFrame:
     """The mix as rows: a document once per repetition, numbered by ``epoch``.
 
-    A document that the mix takes in part is cut after its last taken word, its
-    words then separated by single spaces. Documents of which nothing is taken
-    are gone.
+    A document that the mix takes in part is cut after its last taken word, and
+    stays as written up to there. Documents of which nothing is taken are gone.
     """
     times = F.ceil(F.col("taken") / F.col("size")).cast("int")
     rows = mixed.where("taken > 0").withColumn("epoch", F.explode(F.sequence(F.lit(1), times)))
     left = F.col("taken") - (F.col("epoch") - 1) * F.col("size")
-    part = F.array_join(F.slice(split_words(F.col(text_col)), F.lit(1), left.cast("int")), " ")
-    return rows.withColumn(text_col, F.when(left < F.col("size"), part).otherwise(F.col(text_col)))
+    text = F.col(text_col)
+    # The taken words and the blanks before each of them.
+    pieces = [F.array_join(F.slice(array, F.lit(1), left.cast("int")), "") for array in (split_words(text), F.split(text, r"[^ \t-\r]+"))]
+    part = text.substr(F.lit(1), F.length(pieces[0]) + F.length(pieces[1]))
+    return rows.withColumn(text_col, F.when(left < F.col("size"), part).otherwise(text))

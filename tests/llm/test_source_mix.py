@@ -39,6 +39,15 @@ def test_sources_reach_their_targets(spark):
     assert sum(len(words(r.text)) for r in copies) == sum(r.taken for r in rows)
 
 
+def test_cut_text_stays_as_written(spark):
+    text = " \tFirst  line,\r\n\n  \u00fcber \U0001f600\u00a0x\n\tlast word \n"
+    rows = [(text, 6, taken) for taken in range(1, 8)]
+    got = repetitions(spark.createDataFrame(rows, "text string, size long, taken long")).collect()
+    ends = ["First", "line,", "\u00fcber", "\U0001f600\u00a0x", "last"]
+    cut = [text[:text.index(end) + len(end)] for end in ends]
+    assert [r.text for r in sorted(got, key=lambda r: (r.taken, r.epoch))] == [*cut, text, text, cut[0]]
+
+
 def test_empty_table(spark):
     assert mix_sources(documents(spark, ["x"]).limit(0), (1,)).count() == 0
     assert mix_sources(documents(spark, [None, ""]), (1,)).agg({"taken": "sum"}).first()[0] == 0
