@@ -3,7 +3,8 @@
 Each module holds one operator as DataFrame functions: language
 identification, near-duplicate groups, removal of repeated passages, benchmark
 decontamination, quality rules and classifier, chat formatting, web archives,
-URL filtering and mixing of sources. :mod:`proofsheet.llm.jobs` applies them to
+URL filtering, mixing of sources, fill-in-middle texts, and near-duplicate
+groups and short codes of vectors. :mod:`proofsheet.llm.jobs` applies them to
 the tables of a data folder.
 """
 

@@ -9,8 +9,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from proofsheet.llm import (chat_format, decontamination, language_mix, near_duplicates, quality_rules, repeated_passages, site_quality,
-                             source_mix, url_rules, web_archive)
+from proofsheet.llm import (chat_format, decontamination, fill_in_middle, language_mix, near_duplicates, quality_rules, repeated_passages,
+                             site_quality, source_mix, url_rules, vector_codes, vector_duplicates, web_archive)
 from proofsheet.sources.tables import Tables
 
 # Weights of the sources in their code point order, starting again after the last.
@@ -118,3 +118,27 @@ def group_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The group of near copies that each document belongs to, named by its smallest id."""
     docs = Tables(spark, data_dir).read("documents").select("doc_id", "text")
     return near_duplicates.group_near_duplicates(docs).select("doc_id", "class_id")
+
+
+def link_similar_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Links of each vector to others of its label, its group, and whether it stands for the group."""
+    linked = vector_duplicates.link_vectors(Tables(spark, data_dir).read("embeddings"))
+    return linked.select("vec_id", "n_links", "component_id", (F.col("vec_id") == F.col("component_id")).alias("kept"))
+
+
+def rearrange_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each document is cut to fill in its middle, with digests of the result and of the text read back from it."""
+    docs = Tables(spark, data_dir).read("documents").select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
+    fim = F.col("fim")
+    return fill_in_middle.fill_in_middle(docs).select(
+        "doc_id", fim.units.alias("n"), fim.form.alias("form"), fim.prefix_units.alias("prefix_chars"), fim.middle_units.alias("middle_chars"),
+        _sha256(fim.text).alias("output_sha256"), _sha256(fill_in_middle.restore(fim.text, fim.form)).alias("restored_sha256"))
+
+
+def encode_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Code and error of each vector, with the error of its label and a digest of the codebooks."""
+    coded, books = vector_codes.encode_vectors(Tables(spark, data_dir).read("embeddings"))
+    by_label = coded.groupBy(F.col("label").alias("of")).agg(F.sum("error").alias("label_error"))
+    digest = _sha256(F.lit(",".join(map(str, books.ravel()))))
+    return coded.join(by_label, F.col("label").eqNullSafe(F.col("of")), "left").select(
+        F.col("id").alias("vec_id"), "code", "error", "label_error", digest.alias("codebooks_sha256"))
