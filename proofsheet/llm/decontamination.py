@@ -15,7 +15,7 @@ bounded size.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -37,6 +37,8 @@ _LOWER[0x41:0x5B] += 0x20
 # benchmark is searched in several passes.
 BLOCK_CHARS = 32_000_000
 
+Step = Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]
+
 
 class Phrases:
     """The phrases of a block of benchmark items, as numbers of known words."""
@@ -120,9 +122,9 @@ def find_phrases(texts: pa.Array, phrases: Phrases) -> tuple[np.ndarray, np.ndar
     return first, np.cumsum(edge[:-1]) > 0, items
 
 
-def _search_block(docs: DataFrame, phrases: Phrases, text_col: str) -> DataFrame:
-    """Add n_words, hit spans and items of one block to the documents."""
-    schema = T.StructType([f for f in docs.schema if f.name not in ("n_words", "__spans", "__items")])
+def _search_block(given: T.StructType, phrases: Phrases, text_col: str) -> tuple[Step, T.StructType]:
+    """A step that adds n_words, hit spans and items of one block, and its columns."""
+    schema = T.StructType([f for f in given if f.name not in ("n_words", "__spans", "__items")])
     names = list(schema.names)
     schema = schema.add("n_words", "long").add("__spans", T.ArrayType(T.LongType())).add("__items", T.ArrayType(T.StringType()))
 
@@ -152,7 +154,7 @@ def _search_block(docs: DataFrame, phrases: Phrases, text_col: str) -> DataFrame
                    pa.array(found, pa.list_(pa.string()))],
                 names=[*names, "n_words", "__spans", "__items"])
 
-    return docs.mapInArrow(search, schema)
+    return search, schema
 
 
 def _merged(spans: list[int]) -> list[tuple[int, int]]:
@@ -166,10 +168,10 @@ def _merged(spans: list[int]) -> list[tuple[int, int]]:
     return [tuple(x) for x in out]
 
 
-def _finish(docs: DataFrame, text_col: str, cut: bool) -> DataFrame:
-    """Merge the spans of all blocks, count hits and cut them from the texts."""
-    names = [n for n in docs.columns if n not in ("__spans", "__items", "n_hit", "items")]
-    schema = T.StructType([docs.schema[n] for n in names]).add("n_hit", "long").add("items", T.ArrayType(T.StringType()))
+def _finish(given: T.StructType, text_col: str, cut: bool) -> tuple[Step, T.StructType]:
+    """A step that merges the spans of all blocks, counts hits and cuts them from the texts."""
+    names = [n for n in given.names if n not in ("__spans", "__items", "n_hit", "items")]
+    schema = T.StructType([given[n] for n in names]).add("n_hit", "long").add("items", T.ArrayType(T.StringType()))
 
     def finish(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -187,7 +189,7 @@ def _finish(docs: DataFrame, text_col: str, cut: bool) -> DataFrame:
                 [*columns, pa.array([sum(b - a for a, b in own) for own in spans], pa.int64()),
                  pa.array(items, pa.list_(pa.string()))], names=[*names, "n_hit", "items"])
 
-    return docs.mapInArrow(finish, schema)
+    return finish, schema
 
 
 def _cut_spans(text: str, spans: list[tuple[int, int]]) -> str:
@@ -219,7 +221,9 @@ def decontaminate(docs: DataFrame, benchmark: DataFrame, window: int = 10, text_
         ensure_checkpoint_dir(docs.sparkSession)
     for block in range(blocks):
         rows = texts.where(F.pmod(F.xxhash64("id", "text"), F.lit(blocks)) == block).collect()
-        found = _search_block(found, Phrases([r.id for r in rows], [r.text for r in rows], window), text_col)
+        search, schema = _search_block(found.schema, Phrases([r.id for r in rows], [r.text for r in rows], window), text_col)
         if block + 1 < blocks:
-            found = found.checkpoint()  # one block of phrases in memory at a time
-    return _finish(found, text_col, cut).withColumn("contaminated", F.col("n_hit") > 0)
+            found = found.mapInArrow(search, schema).checkpoint()  # one block of phrases in memory at a time
+    # One Python step for both, since each step of a task keeps a worker of its own.
+    finish, schema = _finish(schema, text_col, cut)
+    return found.mapInArrow(lambda batches: finish(search(batches)), schema).withColumn("contaminated", F.col("n_hit") > 0)

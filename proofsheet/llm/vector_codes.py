@@ -16,7 +16,7 @@ per entry are formed inside the tasks; only codebooks reach the driver.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -76,8 +76,11 @@ def _scale(values: np.ndarray) -> np.ndarray:
     return np.clip(np.floor(values.astype(np.float64) * SCALE), -LARGEST, LARGEST).astype(np.int32)
 
 
-def _assign(rows: DataFrame, books: np.ndarray) -> DataFrame:
-    """Code of each row's ``parts``, starting from its former ``code``."""
+Step = Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]
+
+
+def _assign(books: np.ndarray) -> Step:
+    """A step that gives each row's ``parts`` their code, starting from its former ``code``."""
     n_parts, _, width = books.shape
 
     def assign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -95,8 +98,7 @@ def _assign(rows: DataFrame, books: np.ndarray) -> DataFrame:
                 yield pa.record_batch([some.column("id"), some.column("label"), some.column("parts"), codes, pa.array(error)],
                                       names=["id", "label", "parts", "code", "error"])
 
-    kinds = {f.name: f.dataType.simpleString() for f in rows.schema}
-    return rows.mapInArrow(assign, f"id {kinds['id']}, label {kinds['label']}, parts binary, code binary, error long")
+    return assign
 
 
 def _centre(rows: DataFrame, books: np.ndarray) -> np.ndarray:
@@ -152,9 +154,10 @@ def encode_vectors(vectors: DataFrame, n_parts: int = PARTS, entries: int = ENTR
                                    pa.array([bytes(n_parts)] * len(batch), pa.binary())], names=["id", "label", "parts", "code"])
 
     kinds = [f"{f.name} {f.dataType.simpleString()}" for f in rows.schema[:2]]
-    coded = rows.where(F.size("vector") == size).mapInArrow(scale, ", ".join([*kinds, "parts binary", "code binary"]))
+    schema = ", ".join([*kinds, "parts binary", "code binary", "error long"])
+    assign = _assign(books)
+    coded = rows.where(F.size("vector") == size).mapInArrow(lambda batches: assign(scale(batches)), schema).checkpoint()
     for _ in range(rounds):
-        coded = _assign(coded, books).checkpoint()
         books = _centre(coded, books)
-    coded = _assign(coded, books).select("id", "label", F.lower(F.hex("code")).alias("code"), "error").checkpoint()
-    return coded, books
+        coded = coded.mapInArrow(_assign(books), schema).checkpoint()
+    return coded.select("id", "label", F.lower(F.hex("code")).alias("code"), "error"), books
