@@ -57,9 +57,10 @@ def first_copies(batches: Iterator[pa.RecordBatch], chunks: int = 1) -> Iterator
 
     The first copy is passed on, and for the second one a row without text that
     says it occurs again. Chunks so see at most two rows of a text from each task.
+    Texts are copied in slices, never a whole batch at a time.
     """
     seen: dict[bytes, bool] = {}
-    for batch in batches:
+    for batch in (whole.slice(low, high - low) for whole in batches for low, high, _, _ in slices(whole.column(1))):
         digests = batch.column(0).to_pylist()
         take, again = [], []
         for i, digest in enumerate(digests):
