@@ -10,9 +10,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from proofsheet.plans import approx as approx_plans
+from proofsheet.plans import baskets as basket_plans
 from proofsheet.plans import bulk as bulk_plans
 from proofsheet.plans import crime as crime_plans
 from proofsheet.plans import exports as export_plans
+from proofsheet.plans import places as place_plans
 from proofsheet.plans import quality as quality_plans
 from proofsheet.plans import quotes as quote_plans
 from proofsheet.plans import reports as report_plans
@@ -413,3 +415,19 @@ def store_share_of_city(spark: SparkSession, data_dir: str) -> DataFrame:
 def crime_rate_trends(spark: SparkSession, data_dir: str) -> DataFrame:
     """Year-over-year change of violent and property crime rates per city."""
     return crime_plans.rate_trends(_crime(spark, data_dir))
+
+
+def items_ordered_together(spark: SparkSession, data_dir: str, min_orders: int = 2) -> DataFrame:
+    """Pairs of items that stores order on the same day more often than chance."""
+    return basket_plans.items_ordered_together(_current(spark, data_dir), min_orders)
+
+
+def store_neighbourhood(spark: SparkSession, data_dir: str, radius_km: float = 10.0) -> DataFrame:
+    """Stores near each store, the nearest one, and what they sell."""
+    places = place_plans.store_places(Tables(spark, data_dir).liquor_sales)
+    return place_plans.store_neighbourhood(_current(spark, data_dir), places, radius_km)
+
+
+def drawdown_recoveries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Spells below the highest close so far, their depth and recovery."""
+    return quote_plans.drawdown_recoveries(_parsed_quotes(spark, data_dir))
