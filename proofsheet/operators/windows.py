@@ -38,22 +38,24 @@ def forward_fill(value: Column, partition: list[str], order: list[str]) -> Colum
     return F.last(F.nullif(value, F.lit("")), ignorenulls=True).over(w)
 
 
-def running_record_ids(lines: DataFrame, file_cols: list[str], line_no: str = "line_no",
-                       quotes: str = "quotes",
+def running_record_ids(lines: DataFrame, file_cols: list[str], quotes: Column, line_no: str = "line_no",
                        block_lines: int = DEFAULT_BLOCK_LINES) -> DataFrame:
     """Number the CSV records that physical lines belong to.
 
     A line starts a record when the double quotes on all earlier lines of its
-    file number even. Adds ``starts_record`` and ``record_no`` (starting lines
-    at or before the line, minus one, so the header is record 0), and
-    ``in_quotes`` (the line begins inside a quoted field).
+    file number even. ``quotes`` counts them. Adds ``quotes``, ``starts_record``,
+    ``record_no`` (starting lines at or before the line, minus one, so the
+    header is record 0), and ``in_quotes`` (the line begins inside a quoted
+    field). File columns and line numbers must not be null.
 
     The running sums are split in two levels so no file is ever one task:
     lines are windowed per ``(file, block)``, computing their in-block quote
     prefix and start counts for both possible entry parities; a small table of
     per-block totals is then scanned per file to find each block's entry
     parity and start offset, and joined back. The answer does not depend on
-    ``block_lines``.
+    ``block_lines``. Quotes are counted after the lines are dealt into blocks:
+    both levels then need the same columns of the same rows, and Spark reads and
+    shuffles the lines once for the two.
     """
     if block_lines < 1:
         raise ValueError("block_lines must be at least 1")
@@ -63,8 +65,11 @@ def running_record_ids(lines: DataFrame, file_cols: list[str], line_no: str = "l
     before = w_line.rowsBetween(Window.unboundedPreceding, -1)
     upto = w_line.rowsBetween(Window.unboundedPreceding, Window.currentRow)
 
-    local = (lines.withColumn("_block", block)
-             .withColumn("_pre", F.coalesce(F.sum(quotes).over(before), F.lit(0)) % 2)
+    known = lines.withColumn("_block", block)
+    for name in part:
+        known = known.filter(F.col(name).isNotNull())
+    local = (known.repartition(*part).withColumn("quotes", quotes)
+             .withColumn("_pre", F.coalesce(F.sum("quotes").over(before), F.lit(0)) % 2)
              .withColumn("_s0", (F.col("_pre") == 0).cast("long"))
              .withColumn("_s1", (F.col("_pre") == 1).cast("long"))
              .withColumn("_c0", F.sum("_s0").over(upto))
@@ -73,7 +78,7 @@ def running_record_ids(lines: DataFrame, file_cols: list[str], line_no: str = "l
     w_block = Window.partitionBy(*file_cols).orderBy("_block")
     prior = w_block.rowsBetween(Window.unboundedPreceding, -1)
     blocks = (local.groupBy(*part)
-              .agg(F.sum(quotes).alias("_bq"), F.sum("_s0").alias("_b0"),
+              .agg(F.sum("quotes").alias("_bq"), F.sum("_s0").alias("_b0"),
                    F.sum("_s1").alias("_b1"))
               .withColumn("_entry", F.coalesce(F.sum("_bq").over(prior), F.lit(0)) % 2)
               .withColumn("_bstarts", F.when(F.col("_entry") == 0, F.col("_b0"))
@@ -101,13 +106,15 @@ def positions_in_order(df: DataFrame, key: str, order: list[str]) -> DataFrame:
     ``order`` must be total, and neither the key nor the first order column
     (such as a date) null. Rows are numbered within each value of that column;
     a running sum over the counts of these values, a small table, gives where
-    each starts. So no task holds a whole series.
+    each starts. So no task holds a whole series. The counts are taken from the
+    numbered rows and both uses filter alike, so Spark reads ``df`` once.
     """
     step = [key, order[0]]
     prior = Window.partitionBy(key).orderBy(order[0]).rowsBetween(Window.unboundedPreceding, -1)
-    starts = (df.groupBy(*step).agg(F.count("*").alias("_rows"))
+    known = df.filter(F.col(key).isNotNull() & F.col(order[0]).isNotNull())
+    numbered = known.withColumn("_at", F.row_number().over(Window.partitionBy(*step).orderBy(*order)))
+    starts = (numbered.groupBy(*step).agg(F.max("_at").alias("_rows"))
               .select(*step, F.coalesce(F.sum("_rows").over(prior), F.lit(0)).alias("_start")))
-    numbered = df.withColumn("_at", F.row_number().over(Window.partitionBy(*step).orderBy(*order)))
     return numbered.join(starts, step).withColumn("_pos", F.col("_start") + F.col("_at")).drop("_start", "_at")
 
 

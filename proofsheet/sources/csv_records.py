@@ -28,9 +28,8 @@ def number_lines(lines: DataFrame, file_cols: list[str],
                  block_lines: int = DEFAULT_BLOCK_LINES, keep_quotes: bool = False) -> DataFrame:
     """Physical lines with a trailing carriage return dropped, plus
     ``starts_record`` and ``record_no`` (0 for the header record)."""
-    cleaned = (lines.withColumn("line", strip_cr(F.col("line")))
-               .withColumn("quotes", quote_count(F.col("line"))))
-    numbered = running_record_ids(cleaned, file_cols, "line_no", "quotes", block_lines)
+    numbered = running_record_ids(lines, file_cols, quote_count(F.col("line")), "line_no", block_lines)
+    numbered = numbered.withColumn("line", strip_cr(F.col("line")))
     return numbered if keep_quotes else numbered.drop("quotes")
 
 

@@ -56,7 +56,7 @@ def test_repair_joins_broken_location_lines(spark):
        st.integers(min_value=1, max_value=6))
 def test_record_ids_match_sequential_scan_at_any_block_size(spark, lines, block):
     frame = lines_frame(spark, {"f": lines}).withColumn("quotes", quote_count(F.col("line")))
-    got = running_record_ids(frame, ["file_name"], "line_no", "quotes", block)
+    got = running_record_ids(frame, ["file_name"], F.col("quotes"), "line_no", block)
     ids = [r.record_no for r in got.orderBy("line_no").collect()]
     assert ids == brute_record_ids(lines)
 

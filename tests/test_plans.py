@@ -28,9 +28,24 @@ def test_enrichment_broadcasts_the_lookup(spark, sf001):
     assert "BroadcastHashJoin" in text or "BroadcastExchange" in text
 
 
-def test_drawdown_shuffles_once_on_symbol(spark, sf001):
-    text = plan_text(jobs.price_drawdown(spark, sf001))
-    assert text.count("Exchange hashpartitioning(symbol") == 1
+def final_plan(df) -> str:
+    df.collect()
+    return df._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+
+
+def test_no_series_is_one_task(spark, sf001):
+    """Rows are windowed by symbol and day or bucket; only small summaries by symbol alone."""
+    for name in ("price_drawdown", "rolling_high", "drawdown_recoveries"):
+        text = plan_text(getattr(jobs, name)(spark, sf001))
+        for window in text.split("Window [")[1:]:
+            spec = window.split("windowspecdefinition(")[1].split("ASC")[0]
+            by_symbol_alone = spec.count("#") == 2
+            assert not by_symbol_alone or window.startswith(("sum(_rows", "max(_top")), (name, window[:200])
+
+
+@pytest.mark.parametrize("name", ["price_drawdown", "drawdown_recoveries", "load_sales_csv", "repair_sales_csv"])
+def test_lines_are_read_once(spark, sf001, name):
+    assert final_plan(getattr(jobs, name)(spark, sf001)).count("FileScan") == 1
 
 
 def test_sales_scan_reads_only_needed_columns(spark, sf001):
