@@ -13,6 +13,8 @@ from proofsheet.plans import approx as approx_plans
 from proofsheet.plans import baskets as basket_plans
 from proofsheet.plans import bulk as bulk_plans
 from proofsheet.plans import crime as crime_plans
+from proofsheet.plans import crime_checks
+from proofsheet.plans import demand as demand_plans
 from proofsheet.plans import exports as export_plans
 from proofsheet.plans import places as place_plans
 from proofsheet.plans import quality as quality_plans
@@ -431,3 +433,18 @@ def store_neighbourhood(spark: SparkSession, data_dir: str, radius_km: float = 1
 def drawdown_recoveries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Spells below the highest close so far, their depth and recovery."""
     return quote_plans.drawdown_recoveries(_parsed_quotes(spark, data_dir))
+
+
+def forecast_category_demand(spark: SparkSession, data_dir: str, start: str = "2023-01-01") -> DataFrame:
+    """Liters that each category will sell in each of the twelve months from ``start``."""
+    return demand_plans.forecast_category_demand(_current(spark, data_dir), start)
+
+
+def consumption_crime_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How closely consumption per resident and each crime rate move together."""
+    return crime_checks.consumption_crime_correlation(consumption_vs_crime(spark, data_dir))
+
+
+def reconcile_crime_sources(spark: SparkSession, data_dir: str) -> DataFrame:
+    """City-years and figures on which landed crime text and workbooks disagree."""
+    return crime_checks.reconcile_crime_sources(_crime(spark, data_dir), ingest_crime_reports(spark, data_dir))
