@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from proofsheet.plans import bulk, crime, exports, quotes, reports, sales
 from proofsheet.session import scratch_path
+from proofsheet.sinks.days import land_days
 from proofsheet.sinks.text import land_partitions, land_text_partitions, new_run_folder
 from proofsheet.sources import archives, workbooks
 from proofsheet.sources import quotes as quote_source
@@ -152,9 +153,10 @@ def ingest_sales_archives(spark: SparkSession, archive_paths: str | list[str], s
 
 def ingest_sales_range(spark: SparkSession, feed: DataFrame, start: str, end: str,
                        sales_table: str) -> int:
-    """Load ``[start, end]`` of the feed into the sales table, replacing
-    the days that have rows. The range is counted first. The fetched rows are
-    staged, and fewer than counted fail the load before the table changes."""
+    """Load ``[start, end]`` of the feed into the sales table, replacing all
+    its days, also those that have become empty; :func:`proofsheet.sinks.days.read_days`
+    reads it. The range is counted first. The fetched rows are staged, and fewer
+    than counted fail the load before the table changes."""
     expected = sales.count_in_date_range(feed, start, end).first()["row_count"]
     staged = scratch_path(spark, "range-load")
     sales.range_rows(feed, start, end).drop("purchase_date").write.parquet(staged)
@@ -162,7 +164,7 @@ def ingest_sales_range(spark: SparkSession, feed: DataFrame, start: str, end: st
     got = fetched.count()
     if got < expected:
         raise IncompleteRangeError(f"{start}..{end}: counted {expected} rows, fetched {got}")
-    land_partitions(sales.range_load(fetched, start, end), sales_table, ["purchase_date"])
+    land_days(sales.range_load(fetched, start, end), sales_table, "purchase_date", start, end)
     return got
 
 

@@ -54,7 +54,6 @@ OFFENCES = [
     "arson",
 ]
 CRIME_COLUMNS = ["year", "city", "population"] + OFFENCES
-RATE_COLUMNS = [f"{name}_rate" for name in OFFENCES]
 
 CRIME_SCHEMA = T.StructType(
     [T.StructField("year", T.IntegerType()), T.StructField("city", T.StringType()),

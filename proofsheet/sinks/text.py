@@ -7,7 +7,7 @@ import uuid
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from proofsheet.functions import join_csv_fields, join_plain_fields
+from proofsheet.functions import join_plain_fields
 
 
 def new_run_folder(base: str, run_id: str | None = None) -> str:
@@ -15,20 +15,6 @@ def new_run_folder(base: str, run_id: str | None = None) -> str:
     return f"{base.rstrip('/')}/run={run_id or uuid.uuid4().hex}"
 
 
-def write_lines(lines: DataFrame, path: str, sort_by: str | None = None) -> str:
-    """Write a one-column ``line`` frame as text files into a new folder.
-
-    With ``sort_by``, files are range-partitioned and sorted so their
-    concatenation in part order is in byte order of that column; no single
-    task sorts the whole output.
-    """
-    out = lines
-    if sort_by is not None:
-        out = out.orderBy(sort_by)
-    out.select("line").write.mode("errorifexists").text(path)
-    return path
-
-
 def key_value_lines(df: DataFrame, key: str, value: str, sep: str = "\t") -> DataFrame:
     """``key<TAB>value`` lines (a null key as empty text), with the key kept
     for ordering."""
@@ -38,12 +24,6 @@ def key_value_lines(df: DataFrame, key: str, value: str, sep: str = "\t") -> Dat
                      line.alias("line"))
 
 
-def csv_lines(df: DataFrame, cols: list[str]) -> DataFrame:
-    """Quoted CSV lines: a field with a comma, quote or line break is wrapped
-    in quotes with inner quotes doubled; null is an empty field."""
-    return df.select(join_csv_fields([F.col(c) for c in cols]).alias("line"))
-
-
 def plain_lines(df: DataFrame, cols: list[str], sep: str = ",") -> DataFrame:
     """Unquoted lines; null is an empty field, so the width never changes."""
     return df.select(join_plain_fields([F.col(c) for c in cols], sep).alias("line"))
@@ -52,8 +32,9 @@ def plain_lines(df: DataFrame, cols: list[str], sep: str = ",") -> DataFrame:
 def land_partitions(df: DataFrame, table_path: str, partition_cols: list[str]) -> None:
     """Write ``df`` into a Parquet table, replacing exactly the partitions it
     holds (dynamic partition overwrite); other partitions stay. Rerunning
-    the same load leaves the table as after one load."""
-    (df.write.mode("overwrite")
+    the same load leaves the table as after one load. Rows of a partition are
+    brought together first, large ones over several tasks, so that files are few."""
+    (df.hint("rebalance", *partition_cols).write.mode("overwrite")
        .option("partitionOverwriteMode", "dynamic")
        .partitionBy(*partition_cols)
        .parquet(table_path))

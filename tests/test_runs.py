@@ -12,6 +12,7 @@ import pytest
 from proofsheet import runs
 from proofsheet.plans import sales
 from proofsheet.session import scratch_path
+from proofsheet.sinks.days import land_days, read_days
 from proofsheet.sources.text_files import read_lines
 from tests import fixtures as fx
 
@@ -47,12 +48,44 @@ def test_range_load_twice_leaves_one_copy(spark, sf001):
     table = scratch_path(spark, "test-range")
     feed = spark.read.parquet(f"{sf001}/liquor_sales.parquet")
     runs.ingest_sales_range(spark, feed, "2015-01-01", "2015-01-31", table)
-    once = spark.read.parquet(table).count()
+    once = read_days(spark, table).count()
     runs.ingest_sales_range(spark, feed, "2015-01-15", "2015-01-31", table)
-    assert spark.read.parquet(table).count() == once
+    assert read_days(spark, table).count() == once
     assert once == sales.range_load(feed, "2015-01-01", "2015-01-31").count()
 
 
+def test_range_load_empties_days(spark):
+    table = scratch_path(spark, "test-moved")
+    sale = lambda inv, day, fetched: fx.sale(inv, day, 1, "A", "ALDER", "VODKA", "1.00", 1.0, fetched=fx.T0.replace(day=fetched))
+    first = [sale("INV-1", "2020-01-06", 1), sale("INV-2", "2020-01-07", 1), sale("INV-3", "2020-01-09", 1)]
+    runs.ingest_sales_range(spark, fx.feed(spark, first), "2020-01-01", "2020-01-31", table)
+    # The date of INV-1 is corrected at the source, so its first day has no rows any more.
+    moved = [sale("INV-1", "2020-01-07", 2), *first[1:]]
+    runs.ingest_sales_range(spark, fx.feed(spark, moved), "2020-01-06", "2020-01-08", table)
+    rows = read_days(spark, table).collect()
+    assert sorted((r.invoice_item_number, r.purchase_date.day) for r in rows) == [("INV-1", 7), ("INV-2", 7), ("INV-3", 9)]
+    runs.ingest_sales_range(spark, fx.feed(spark, first).limit(0), "2020-01-01", "2020-01-31", table)
+    assert read_days(spark, table).collect() == []
+
+
+def test_short_range_load_leaves_the_table(spark, monkeypatch):
+    table = scratch_path(spark, "test-short")
+    feed = fx.feed(spark, [fx.sale(f"INV-{i}", "2020-01-06", 1, "A", "ALDER", "VODKA", "1.00", 1.0) for i in range(3)])
+    runs.ingest_sales_range(spark, feed, "2020-01-01", "2020-01-31", table)
+    before = sorted(read_days(spark, table).collect())
+    fetch = sales.range_rows
+    monkeypatch.setattr(sales, "range_rows", lambda *args: fetch(*args).limit(2))
+    with pytest.raises(runs.IncompleteRangeError):
+        runs.ingest_sales_range(spark, feed, "2020-01-01", "2020-01-31", table)
+    assert sorted(read_days(spark, table).collect()) == before
+
+
+def test_rows_outside_the_loaded_days_are_an_error(spark):
+    rows = spark.sql("SELECT DATE'2020-02-01' AS day, 1 AS n")
+    with pytest.raises(Exception, match="outside"):
+        land_days(rows, scratch_path(spark, "test-outside"), "day", "2020-01-01", "2020-01-31")
+
+
 def test_upsert_batches_in_any_order(spark):
     rows = [fx.sale("INV-1", "2020-01-06", 1, "A", "ALDER", "VODKA", "1.00", 1.0),
             fx.sale("INV-1", "2020-01-06", 1, "A", "ALDER", "VODKA", "2.00", 2.0,
