@@ -9,8 +9,10 @@ its span is found by rendering the same prefix with probe texts in its place.
 Turns are read in order as a stream, one conversation after another. Every
 prefix starts at the first turn, as a template may look at the whole history, so
 a conversation is held in memory and its time grows with the square of its
-length. For templates that format each turn alone, ``turns_alone`` avoids both:
-after ``PREFIX_TURNS`` turns a new prefix starts from the last two.
+length. For templates that format each turn alone, ``turns_alone`` keeps the time
+in proportion: after ``PREFIX_TURNS`` turns a new prefix starts from the last two.
+The whole conversation is then rendered once at its end, and a template whose
+output is not what the turns added up to is an error.
 """
 
 from __future__ import annotations
@@ -71,6 +73,8 @@ class Spans:
         self.template, self.turns_alone = template, turns_alone
         self.turns: list[Turn] = []
         self.before = ""
+        self.all_turns: list[Turn] = []
+        self.written = hashlib.sha256()
 
     def add(self, turn: Turn) -> tuple[str, int, bool]:
         """What the turn adds, where that starts in the prefix, and whether earlier output changed."""
@@ -82,8 +86,16 @@ class Spans:
         start = len(self.before) if after.startswith(self.before) else _common(self.before, after)
         rewritten = start < len(self.before)
         self.before = after
+        if self.turns_alone:
+            self.all_turns.append(turn)
+            self.written.update(after[start:].encode())
         return after[start:], start, rewritten
 
+    def finish(self) -> None:
+        """Check a conversation put together from several prefixes against the template's own output."""
+        if len(self.all_turns) > len(self.turns) and hashlib.sha256(self.template(self.all_turns).encode()).digest() != self.written.digest():
+            raise ValueError("the template doesn't format each turn alone; use it without turns_alone")
+
     def text_place(self, start: int) -> tuple[int, int]:
         """Where the text of the last turn lies in what it added from ``start`` on."""
         role, text = self.turns[-1]
@@ -106,7 +118,7 @@ def format_conversations(turns: DataFrame, template: Callable[[list[Turn]], str]
     ``formatted`` in the conversation's output), loss_start and loss_end (the
     text of ``loss_role`` turns inside ``formatted``, else null) and
     rewrites_history. Set ``turns_alone`` only for a template whose output for a
-    turn depends on no other turn, such as :func:`tagged_turns`.
+    turn depends on no other turn, such as :func:`tagged_turns`; others raise.
     """
     rows = turns.select(F.col(conv_col).cast("long").alias("conv_id"), "turn", F.coalesce("role", F.lit("")).alias("role"),
                         F.coalesce("text", F.lit("")).alias("text"))
@@ -118,6 +130,8 @@ def format_conversations(turns: DataFrame, template: Callable[[list[Turn]], str]
             out = []
             for conv, role, text in zip(*(batch.column(c).to_pylist() for c in (0, 2, 3)), strict=True):
                 if conv != current:
+                    if spans:
+                        spans.finish()
                     current, spans, position, start = conv, Spans(template, turns_alone), 0, 0
                 added, place, rewritten = spans.add((role, text))
                 low, high = spans.text_place(place) if role == loss_role else (None, None)
@@ -125,6 +139,8 @@ def format_conversations(turns: DataFrame, template: Callable[[list[Turn]], str]
                 position, start = position + 1, start + len(added)
             yield pa.record_batch([pa.array(c, t.type) for c, t in zip(zip(*out, strict=True), _FORMATTED, strict=True)],
                                   schema=_FORMATTED) if out else pa.RecordBatch.from_pylist([], _FORMATTED)
+        if spans:
+            spans.finish()
 
     return ordered.mapInArrow(render, "conv_id long, position long, formatted string, start long, loss_start long, "
                                       "loss_end long, rewrites_history boolean")

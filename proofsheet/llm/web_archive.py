@@ -292,7 +292,9 @@ def read_records(packages: DataFrame, with_payload: bool = True) -> DataFrame:
     """
     places = list_records(packages)
     stretch = F.floor(F.col("offset") / STRETCH_BYTES)
-    places = places.repartition("path", stretch).sortWithinPartitions("path", "offset")
+    # Index rows are tiny, so the number of tasks follows the records they stand for.
+    tasks = (places.agg(F.sum("length")).first()[0] or 0) // STRETCH_BYTES + 1
+    places = places.repartition(tasks, "path", stretch).sortWithinPartitions("path", "offset")
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         path, file = None, None

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import hashlib
 
+import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
@@ -60,3 +61,18 @@ def test_template_that_looks_far_back(spark):
     assert not any(r.rewrites_history for r in rows)
     last_20 = format_conversations(table, lambda turns: tagged_turns(turns[-20:])).collect()
     assert [r.rewrites_history for r in last_20] == [False] * 20 + [True] * 20
+
+
+def test_template_that_does_not_format_turns_alone():
+    # Changes its first turn once there are 40.
+    late = lambda turns: ("changed" if len(turns) >= 40 else "") + tagged_turns(turns)
+    for length, template in ((39, late), (60, tagged_turns)):
+        spans = Spans(template, turns_alone=True)
+        for i in range(length):
+            spans.add(("user", f"turn {i}"))
+        spans.finish()
+    spans = Spans(late, turns_alone=True)
+    for i in range(50):
+        spans.add(("user", f"turn {i}"))
+    with pytest.raises(ValueError, match="alone"):
+        spans.finish()
