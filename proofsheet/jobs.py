@@ -448,3 +448,8 @@ def consumption_crime_correlation(spark: SparkSession, data_dir: str) -> DataFra
 def reconcile_crime_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     """City-years and figures on which landed crime text and workbooks disagree."""
     return crime_checks.reconcile_crime_sources(_crime(spark, data_dir), ingest_crime_reports(spark, data_dir))
+
+
+def rate_trends_from_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Year-over-year crime rates per city from the workbooks, across the change of their layout."""
+    return crime_checks.yearly_rate_changes(ingest_crime_reports(spark, data_dir))

@@ -75,3 +75,22 @@ def reconcile_crime_sources(landed: DataFrame, reported: DataFrame) -> DataFrame
     differing = F.when(both, F.transform("places", lambda place: F.get(names, place))).otherwise(F.array().cast("array<string>"))
     status = F.when(~both, F.concat("low", F.lit("_only"))).when(F.size("places") > 0, "different").otherwise("same")
     return pairs.select("year", "city", status.alias("status"), differing.alias("differing_columns"))
+
+
+def yearly_rate_changes(crime: DataFrame) -> DataFrame:
+    """Violent and property crime rates per 100 residents of each city and year
+    beside those of exactly one year earlier, and their change.
+
+    Cities match upper-cased. Rows without a city or a positive population are
+    left out. Repeated city-years pair each with each; a missing year is not
+    bridged, so the year after it has no earlier rates.
+    """
+    kinds = ("violent_crime", "property_crime")
+    rate = lambda kind: F.col(f"{kind}_total") / (F.col("population") / F.lit(100.0))
+    rows = crime.filter((F.col("city") != "") & (F.col("population") > 0)).select(
+        "year", F.upper("city").alias("city"), *[rate(kind).alias(f"{kind}_rate") for kind in kinds])
+    earlier = rows.select((F.col("year") + 1).alias("year"), "city", *[F.col(f"{kind}_rate").alias(f"previous_{kind}_rate") for kind in kinds])
+    columns = [c for kind in kinds for c in (
+        F.col(f"{kind}_rate"), F.col(f"previous_{kind}_rate"),
+        (F.col(f"{kind}_rate") - F.col(f"previous_{kind}_rate")).alias(f"{kind}_change"))]
+    return rows.join(earlier, ["year", "city"], "left").select("year", "city", *columns)
