@@ -10,17 +10,21 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from proofsheet.plans import approx as approx_plans
+from proofsheet.plans import arrivals
 from proofsheet.plans import baskets as basket_plans
 from proofsheet.plans import bulk as bulk_plans
 from proofsheet.plans import crime as crime_plans
 from proofsheet.plans import crime_checks
 from proofsheet.plans import demand as demand_plans
 from proofsheet.plans import exports as export_plans
+from proofsheet.plans import history
 from proofsheet.plans import places as place_plans
 from proofsheet.plans import quality as quality_plans
 from proofsheet.plans import quotes as quote_plans
 from proofsheet.plans import reports as report_plans
 from proofsheet.plans import sales as sales_plans
+from proofsheet.plans import segments, store_checks, suggestions
+from proofsheet.session import ensure_checkpoint_dir
 from proofsheet.sources import archives as archive_source
 from proofsheet.sources import quotes as quote_source
 from proofsheet.sources.tables import Tables
@@ -453,3 +457,42 @@ def reconcile_crime_sources(spark: SparkSession, data_dir: str) -> DataFrame:
 def rate_trends_from_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     """Year-over-year crime rates per city from the workbooks, across the change of their layout."""
     return crime_checks.yearly_rate_changes(ingest_crime_reports(spark, data_dir))
+
+
+def trace_returns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each returned item with the purchase it most likely reverses."""
+    return store_checks.trace_returns(_current(spark, data_dir))
+
+
+def unusual_store_months(spark: SparkSession, data_dir: str, factor: float = 5) -> DataFrame:
+    """Months in which a store bought far more or less than is normal for it."""
+    return store_checks.unusual_store_months(_current(spark, data_dir), factor)
+
+
+def returns_after_drawdown(spark: SparkSession, data_dir: str, n: int = 25, horizon: int = 25) -> DataFrame:
+    """How closes moved after a drop, by its depth."""
+    return quote_plans.returns_after_drawdown(_parsed_quotes(spark, data_dir), n, horizon)
+
+
+def sales_revision_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every version of each invoice line with the time it held."""
+    return history.revisions(Tables(spark, data_dir).liquor_sales).drop("seen_at")
+
+
+def estimate_incomplete_months(spark: SparkSession, data_dir: str, as_of: str = "2022-12-31") -> DataFrame:
+    """What each of the last twelve months will come to once late rows have arrived."""
+    return arrivals.estimate_incomplete_months(Tables(spark, data_dir).liquor_sales, as_of)
+
+
+def suggest_items_to_stores(spark: SparkSession, data_dir: str, start: str = "2023-01-01", k: int = 10) -> DataFrame:
+    """Items that each store hasn't bought yet but is likely to."""
+    return suggestions.suggest_items(_current(spark, data_dir), start, k)
+
+
+def store_segments(spark: SparkSession, data_dir: str, k: int = 6) -> DataFrame:
+    """Stores grouped by what they sell, with their distance from the group's profile.
+
+    The mixes, a few rows per store, are read many times and so kept in ``spark.checkpoint.dir``."""
+    ensure_checkpoint_dir(spark)
+    mixes = segments.category_mixes(_current(spark, data_dir)).checkpoint()
+    return segments.store_segments(mixes, segments.group_stores(mixes, k))

@@ -10,8 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from proofsheet.plans import bulk, crime, exports, quotes, reports, sales
-from proofsheet.session import scratch_path
+from proofsheet.plans import bulk, crime, exports, history, quotes, reports, sales, segments
+from proofsheet.session import ensure_checkpoint_dir, scratch_path
 from proofsheet.sinks.days import land_days
 from proofsheet.sinks.text import land_partitions, land_text_partitions, new_run_folder
 from proofsheet.sources import archives, workbooks
@@ -19,7 +19,7 @@ from proofsheet.sources import quotes as quote_source
 from proofsheet.sources.tables import Tables
 from proofsheet.sources.text_files import read_lines
 from proofsheet.streaming import feed as feed_stream
-from proofsheet.streaming.state import apply_batch
+from proofsheet.streaming.state import PartitionedTable, apply_batch
 
 
 class IncompleteRangeError(RuntimeError):
@@ -177,3 +177,37 @@ def upsert_sales(spark: SparkSession, batch: DataFrame, tables_base: str, batch_
         merged = feed_stream.merge_feed_batch(tables, batch)
         return [(tables.current, merged.current_update)]
     return apply_batch(spark, tables_base, batch_id, plan)
+
+
+def revision_table(spark: SparkSession, feed: DataFrame, tables_base: str) -> PartitionedTable:
+    """The stored history of ``feed``: its versions, by range of invoices."""
+    schema = history.revisions(feed).withColumn("_range", F.lit("")).schema
+    return PartitionedTable(spark, f"{tables_base}/sales_revisions", schema, "_range")
+
+
+def add_to_history(spark: SparkSession, batch: DataFrame, tables_base: str, batch_id: int) -> bool:
+    """Add fetched rows to the stored history, closing the versions they replace.
+
+    Batches may come in any order and more than once. Only ranges of invoices
+    that the batch touches are read and written again."""
+    table = revision_table(spark, batch, tables_base)
+
+    def plan():
+        span = feed_stream.invoice_range(F.col("invoice_item_number"))
+        touched = batch.select(span.alias("_range")).distinct()
+        stored = history.fetches(table.read().join(touched, "_range", "left_semi"))
+        merged = history.revisions(stored.unionByName(batch.select(stored.columns)))
+        return [(table, merged.withColumn("_range", span))]
+    return apply_batch(spark, f"{tables_base}/sales_revisions_batches", batch_id, plan)
+
+
+def store_segments(spark: SparkSession, data_dir: str, output_base: str, k: int = 6) -> str:
+    """Each store's segment, and each segment's profile (mean share per
+    category), in a new run folder."""
+    ensure_checkpoint_dir(spark)
+    mixes = segments.category_mixes(sales.current_sales(Tables(spark, data_dir).liquor_sales)).checkpoint()
+    grouped = segments.group_stores(mixes, k)
+    run = new_run_folder(output_base)
+    segments.store_segments(mixes, grouped).write.mode("errorifexists").parquet(f"{run}/stores")
+    segments.segment_profiles(mixes, grouped).write.mode("errorifexists").parquet(f"{run}/profiles")
+    return run
