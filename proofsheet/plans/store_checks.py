@@ -40,7 +40,7 @@ def trace_returns(current: DataFrame) -> DataFrame:
 
 def _median_of_year(amounts: Column) -> Column:
     """Exact median of an array of twelve decimals; null for a shorter one."""
-    ordered = F.array_sort(amounts)
+    ordered = F.sort_array(amounts)
     return (F.get(ordered, USUAL_MONTHS // 2 - 1) + F.get(ordered, USUAL_MONTHS // 2)) * F.lit(Decimal("0.5"))
 
 
@@ -63,9 +63,11 @@ def unusual_store_months(current: DataFrame, factor: float = 5) -> DataFrame:
     filled = every.join(monthly, ["store_number", "month"], "left").withColumn(
         "dollars", F.coalesce("dollars", F.lit(0).cast(monthly.schema["dollars"].dataType)))
     before = Window.partitionBy("store_number").orderBy("month").rowsBetween(-USUAL_MONTHS, -1)
+    # Behind one-row generators, so that Spark doesn't work out a median again wherever it is used.
+    once = lambda value, name: F.explode(F.array(value)).alias(name)
     judged = (filled.withColumn("_before", F.collect_list("dollars").over(before)).filter(F.size("_before") == USUAL_MONTHS)
-              .withColumn("normal_dollars", _median_of_year(F.col("_before")))
-              .withColumn("spread", _median_of_year(F.transform("_before", lambda x: F.abs(x - F.col("normal_dollars")))))
+              .select("*", once(_median_of_year(F.col("_before")), "normal_dollars"))
+              .select("*", once(_median_of_year(F.transform("_before", lambda x: F.abs(x - F.col("normal_dollars")))), "spread"))
               .withColumn("_off", F.col("dollars") - F.col("normal_dollars")))
     unusual = (F.col("spread") > 0) & (F.abs("_off") > F.lit(Decimal(str(factor))) * F.col("spread"))
     return judged.filter(unusual).select(
