@@ -37,6 +37,9 @@ def test_pairs_at_any_block_size(spark, block_items):
                 expected.append((a, b, both, holding(a), holding(b), both * len(orders) / (holding(a) * holding(b))))
     assert len(expected) > 10
     assert_same_rows(items_ordered_together(feed(spark, rows), 3, block_items).collect(), expected)
+    spread = items_ordered_together(feed(spark, rows), 3, block_items, task_pairs=50)
+    assert "REPARTITION_BY_NUM" in spread._jdf.queryExecution().executedPlan().toString()
+    assert_same_rows(spread.collect(), expected)
 
 
 def _km(a, b):
