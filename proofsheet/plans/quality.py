@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from proofsheet.functions import parse_sale_date, strip_quotes, utc_date
@@ -45,37 +45,35 @@ def validation_report(feed: DataFrame, lookup: DataFrame) -> DataFrame:
     return counts.selectExpr(f"stack({len(CHECKS)}, {stack}) AS (check, failing_rows)")
 
 
+def _digest(df: DataFrame, columns: list[str]) -> Column:
+    """SHA-256 of the named columns. Nulls equal each other, as do 0.0 and -0.0."""
+    zero = F.lit(0.0)
+    double = {name for name, kind in df.dtypes if kind == "double"}
+    return F.unhex(F.sha2(F.to_json(F.struct(*[
+        F.when(F.col(c) == zero, zero).otherwise(F.col(c)).alias(c) if c in double else F.col(c)
+        for c in columns])), 256))
+
+
 def duplicate_invoices(feed: DataFrame) -> DataFrame:
     """Invoice lines delivered two or more times: copies, distinct fetch
     times, first and last fetch, and whether any two copies differ in a
     column other than ``fetched_at`` (nulls equal to each other).
 
-    Copies are first combined per (invoice, fetch, content) with map-side
-    partial aggregation, so even an invoice delivered a huge number of times
-    leaves each task as a handful of rows; those few rows are then
-    partitioned once by invoice, and both remaining grouping levels reuse
-    that partitioning. Contents are compared null-safely; no group of copies
-    is ever collected.
+    Contents are compared by digest, so no whole row is shuffled. Copies of a
+    fetch are combined before the shuffle: an invoice delivered a huge number
+    of times leaves each task as a handful of rows.
     """
-    others = [c for c in FEED_COLUMNS if c != "fetched_at"]
-    content = F.struct(*[F.col(c) for c in others]).alias("_content")
-    versions = (feed.groupBy("invoice_item_number", "fetched_at", content)
-                .agg(F.count("*").alias("_n"))
-                .repartition("invoice_item_number"))
-    fetches = (versions.groupBy("invoice_item_number", "fetched_at")
-               .agg(F.sum("_n").alias("_n"), F.count("*").alias("_contents"),
-                    F.min("_content").alias("_lo"), F.max("_content").alias("_hi")))
-    return (fetches.groupBy("invoice_item_number")
+    key = "invoice_item_number"
+    content = _digest(feed, [c for c in FEED_COLUMNS if c not in (key, "fetched_at")])
+    fetches = (feed.select(key, "fetched_at", content.alias("_content")).groupBy(key, "fetched_at")
+               .agg(F.count("*").alias("_n"), F.min("_content").alias("_lo"), F.max("_content").alias("_hi")))
+    return (fetches.groupBy(key)
             .agg(F.sum("_n").cast("long").alias("copies"),
                  F.count("*").alias("fetches"),
                  F.min("fetched_at").alias("first_fetched"),
                  F.max("fetched_at").alias("last_fetched"),
-                 F.max("_contents").alias("_most"),
-                 F.min("_lo").alias("_lo"), F.max("_hi").alias("_hi"))
-            .filter(F.col("copies") >= 2)
-            .select("invoice_item_number", "copies", "fetches", "first_fetched", "last_fetched",
-                    ((F.col("_most") > 1) | ~F.col("_lo").eqNullSafe(F.col("_hi")))
-                    .alias("changed")))
+                 (F.min("_lo") != F.max("_hi")).alias("changed"))
+            .filter(F.col("copies") >= 2))
 
 
 LAG_BUCKETS = [("0-10", 10), ("11-30", 30), ("31-90", 90), ("91-365", 365)]

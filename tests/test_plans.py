@@ -73,3 +73,17 @@ def test_no_job_plans_a_cross_product(spark, data_root):
         text = plan_text(getattr(jobs, name)(spark, small))
         assert "CartesianProduct" not in text, name
         assert "BroadcastNestedLoopJoin" not in text, name
+
+
+def shuffled(df) -> list[str]:
+    """The columns, with their types, that each shuffle of the first plan carries."""
+    def walk(node):
+        found = [node.schema().simpleString()] if node.nodeName() == "Exchange" else []
+        children = node.children()
+        return found + [x for i in range(children.size()) for x in walk(children.apply(i))]
+    return walk(df._jdf.queryExecution().executedPlan().initialPlan())
+
+
+def test_duplicate_report_shuffles_no_whole_rows(spark, sf001):
+    found = shuffled(jobs.duplicate_invoice_report(spark, sf001))
+    assert found and not [columns for columns in found if "address" in columns]
