@@ -67,6 +67,12 @@ def price_drawdown_stream(spark: SparkSession, stream: DataFrame, base: str, che
     tables = QuoteTables(spark, base)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
+        key = batch_key(spark, checkpoint, batch_id)
+
+        def drawdown() -> DataFrame:
+            # Read back from staging: the series are then put together once for both tables.
+            return price_drawdown(tables.quotes.staged(key), n).withColumn("_bucket", symbol_bucket())
+
         def plan():
             classified = classify_quote_lines(batch)
             bad = (classified.filter(F.col("reason").isNotNull())
@@ -77,10 +83,9 @@ def price_drawdown_stream(spark: SparkSession, stream: DataFrame, base: str, che
             touched = distinct_values(valid, "_bucket")
             series = (tables.quotes.read_partitions(touched).unionByName(valid)
                       .dropDuplicates(["line_id"]))
-            drawdown = price_drawdown(series, n).withColumn("_bucket", symbol_bucket())
             return [(tables.quotes, series), (tables.drawdown, drawdown),
                     (tables.quarantine, bad)]
-        apply_batch(spark, base, batch_key(spark, checkpoint, batch_id), plan)
+        apply_batch(spark, base, key, plan)
     return run_stream(stream, checkpoint, handle, available_now)
 
 

@@ -80,19 +80,24 @@ class PartitionedTable:
 
     def stage(self, rows: DataFrame, batch_id: int | str) -> bool:
         """Write the batch's new partitions to staging; False when a complete
-        staging copy from an interrupted attempt is reused instead."""
+        staging copy from an interrupted attempt is reused instead.
+
+        Rows are first gathered by partition, large ones over several tasks, so
+        that the number of files doesn't grow with tasks times partitions."""
         path = self.staging_path(batch_id)
         if _Fs(self.spark).exists(f"{path}/_SUCCESS"):
             return False
-        (rows.select(*[f.name for f in self.schema.fields])
+        (rows.select(*[f.name for f in self.schema.fields]).hint("rebalance", F.col(self.partition_col))
              .write.mode("overwrite").partitionBy(self.partition_col).parquet(path))
         return True
 
+    def staged(self, batch_id: int | str) -> DataFrame:
+        """The batch's new partitions, once they are in staging."""
+        return self.spark.read.schema(self.schema).parquet(self.staging_path(batch_id))
+
     def commit(self, batch_id: int | str) -> None:
-        path = self.staging_path(batch_id)
-        staged = self.spark.read.schema(self.schema).parquet(path)
-        (staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-               .partitionBy(self.partition_col).parquet(self.path))
+        (self.staged(batch_id).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+             .partitionBy(self.partition_col).parquet(self.path))
 
     def drop_staging(self, batch_id: int | str) -> None:
         _Fs(self.spark).delete(self.staging_path(batch_id))
@@ -106,16 +111,17 @@ def batch_key(spark: SparkSession, checkpoint: str, batch_id: int) -> str:
 
 
 def apply_batch(spark: SparkSession, marker_root: str, batch_id: int | str,
-                plan: Callable[[], list[tuple[PartitionedTable, DataFrame]]]) -> bool:
+                plan: Callable[[], list[tuple[PartitionedTable, DataFrame | Callable[[], DataFrame]]]]) -> bool:
     """Run one batch under the protocol above; ``plan`` returns the new
-    partitions of each table, computed from pre-batch state. Returns False
-    when the batch had already been applied."""
+    partitions of each table, computed from pre-batch state. Rows given as a
+    function are asked for when the tables before them are in staging. Returns
+    False when the batch had already been applied."""
     fs = _Fs(spark)
     marker = f"{marker_root.rstrip('/')}/_commits/batch={batch_id}"
     if fs.exists(marker):
         return False
     updates = plan()
-    written = [table for table, rows in updates if table.stage(rows, batch_id)]
+    written = [table for table, rows in updates if table.stage(rows() if callable(rows) else rows, batch_id)]
     for table, _ in updates:
         table.commit(batch_id)
     fs.touch(marker)

@@ -13,7 +13,7 @@ from proofsheet.plans import sales
 from proofsheet.session import scratch_path
 from proofsheet.sources import quotes as quote_source
 from proofsheet.streaming import feed, quotes
-from proofsheet.streaming.state import apply_batch
+from proofsheet.streaming.state import PartitionedTable, apply_batch
 from tests import fixtures as fx
 from tests.compare import assert_same_rows
 
@@ -139,3 +139,11 @@ def test_quote_stream_handles_late_quotes(spark):
     expected = quote_plans.price_drawdown(quote_source.parse_quote_lines(lines), 3)
     assert_same_rows(quotes.drawdown_table(spark, f"{run}/t").collect(), expected.collect())
     assert quotes.quarantine_table(spark, f"{run}/t").count() == 4
+
+
+def test_staged_partitions_are_written_as_few_files(spark, tmp_path):
+    rows = spark.range(4000).selectExpr("id", "cast(id % 20 as int) AS part").repartition(8)
+    table = PartitionedTable(spark, str(tmp_path / "t"), rows.schema, "part")
+    assert table.stage(rows, 0)
+    assert table.staged(0).count() == 4000
+    assert len(list(tmp_path.rglob("part-*.parquet"))) == 20
