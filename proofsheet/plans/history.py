@@ -15,10 +15,13 @@ def revisions(feed: DataFrame) -> DataFrame:
     A version begins with an invoice's first fetch and with each fetch that
     differs from the one before; values that return begin a new one. Copies of
     a fetch are combined before the shuffle, so a line sent very often is no
-    large group.
+    large group. Rows are dealt by invoice alone, which suits every later step,
+    so they are shuffled once.
     """
     key = "invoice_item_number"
-    fetched = feed.select(*FEED_COLUMNS).dropDuplicates([key, "fetched_at"])
+    row = F.struct(*[c for c in FEED_COLUMNS if c != key])
+    fetched = (feed.groupBy(key).agg(F.collect_set(row).alias("_fetched")).select(key, F.inline("_fetched"))
+               .dropDuplicates([key, "fetched_at"]))
     in_order = Window.partitionBy(key).orderBy("fetched_at")
     values = F.struct(*SALES_COLUMNS)
     numbered = (fetched.withColumn("_begins", ~values.eqNullSafe(F.lag(values).over(in_order)))

@@ -87,3 +87,7 @@ def shuffled(df) -> list[str]:
 def test_duplicate_report_shuffles_no_whole_rows(spark, sf001):
     found = shuffled(jobs.duplicate_invoice_report(spark, sf001))
     assert found and not [columns for columns in found if "address" in columns]
+
+
+def test_revision_history_shuffles_sales_once(spark, sf001):
+    assert len(shuffled(jobs.sales_revision_history(spark, sf001))) == 1
