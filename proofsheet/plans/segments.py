@@ -26,10 +26,10 @@ def category_mixes(current: DataFrame) -> DataFrame:
 
 def _as_vectors(mixes: DataFrame) -> DataFrame:
     """One row per store, with the shares of all categories in order of their names."""
-    names = mixes.agg(F.array_sort(F.collect_set("category_name")).alias("_names"))
+    names = mixes.agg(F.array_sort(F.collect_set("category_name"))).scalar()
     shares = mixes.groupBy("store_number").agg(F.map_from_entries(F.collect_list(F.struct("category_name", "share"))).alias("_shares"))
     mix = F.transform("_names", lambda name: F.coalesce(F.try_element_at("_shares", name), F.lit(0.0)))
-    return shares.join(F.broadcast(names)).select("store_number", mix.alias("mix"))  # one row of names
+    return shares.withColumn("_names", names).select("store_number", mix.alias("mix"))
 
 
 def group_stores(mixes: DataFrame, k: int = 6) -> DataFrame:
