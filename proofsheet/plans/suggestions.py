@@ -36,8 +36,8 @@ def suggest_items(current: DataFrame, start: str, k: int = 10) -> DataFrame:
                                 "list", ["_rarity", "item_number"]).drop("_rarity")
 
     usual = listed.groupBy("list").agg(F.sum("purchases").alias("_usual"))
-    everyone = usual.filter(F.col("list") == ALL).select(F.col("_usual").alias("_everyone"))
-    shares = usual.join(F.broadcast(everyone)).select("list", (F.col("_usual") / F.col("_everyone")).alias("_share"))  # one row
+    everyone = usual.filter(F.col("list") == ALL).select("_usual").scalar()
+    shares = usual.select("list", (F.col("_usual") / everyone).alias("_share"))
     own = (pairs.drop("category").join(items.select("item_number", "category"), "item_number")
            .select("store_number", "lines", lists).groupBy("store_number", "list")
            .agg(F.count("*").alias("_items"), F.sum("lines").alias("_lines")))
